@@ -65,20 +65,23 @@ def recall_at(df: DataFrame, score: str = "prob", label: str = "target",
 
 
 def bin_histogram(baseline: DataFrame, current: DataFrame, value: str,
-                  by: Sequence[str] = (), n_bins: int = 10, **kw) -> DataFrame:
+                  by: Sequence[str] = (), n_bins: int = 10, edges: DataFrame | None = None,
+                  **kw) -> DataFrame:
     """Counts and shares of two value sets in bins cut at baseline quantiles.
 
     Edges are the exact baseline quantiles at 0, 1/n, ..., 1 with the outer
     two replaced by minus and plus infinity; bin i holds [edge(i-1), edge(i)),
     so a value equal to an inner edge falls in the upper bin. Every bin
     1..n_bins is returned for each group having baseline values, empty bins
-    included. Shares are null when their set is empty.
+    included. Shares are null when their set is empty. ``edges`` may supply
+    the cut points instead (``by..., edges`` with n_bins + 1 values).
     """
     by = list(by)
     qs = [i / n_bins for i in range(n_bins + 1)]
     base = baseline.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     cur = current.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    edges = edges_array(exact_quantiles(base, "_v", qs, by, **kw), by)
+    if edges is None:
+        edges = edges_array(exact_quantiles(base, "_v", qs, by, **kw), by)
     inner = F.slice(F.col("edges"), 2, n_bins - 1)
     tagged = (base.withColumn("_set", F.lit("b"))
               .unionByName(cur.withColumn("_set", F.lit("c"))))

@@ -1,10 +1,12 @@
-"""Versioned table snapshots for atomic replace and upsert.
+"""Versioned table snapshots for atomic replace, upsert and exactly-once batches.
 
-A table root holds one folder per committed version, ``v<millis>_<id>``.
-A version is visible only once Spark has committed it (its ``_SUCCESS``
-marker exists), so readers always see a whole version, never a partial
-overwrite. Versions are never rewritten in place; a rerun after a failure
-simply commits a new version built from the last committed one.
+A table root holds one folder per written version, ``v<number>_<id>``,
+where the number is a time stamp or a streaming batch id. A version is
+visible only once Spark has committed it (its ``_SUCCESS`` marker exists),
+so readers always see a whole version, never a partial overwrite. Nothing
+is ever rewritten or deleted in place: a retried write goes to a new folder,
+and a version number that already has a committed folder is not written
+again, so a replayed streaming batch is not applied twice.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders under ``root``, oldest first."""
+def _committed_names(spark: SparkSession, root: str) -> list[str]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -33,18 +34,36 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
         if status.isDirectory() and name.startswith("v") and \
                 fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(name)
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(out)]
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions under ``root`` by number (first committed folder wins)."""
+    out: dict[int, str] = {}
+    for name in _committed_names(spark, root):
+        number = int(name[1:].split("_", 1)[0])
+        out.setdefault(number, f"{root.rstrip('/')}/{name}")
+    return dict(sorted(out.items()))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    return versions[max(versions)] if versions else None
+
+
+def has_version(spark: SparkSession, root: str, version: int) -> bool:
+    return int(version) in committed_versions(spark, root)
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Commit ``df`` as the newest version of the table at ``root``."""
-    name = f"v{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}"
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                  version: int | None = None) -> str:
+    """Commit ``df`` as a new version of the table at ``root``.
+
+    ``version`` defaults to the current time in milliseconds; a streaming
+    job passes its batch id.
+    """
+    number = int(time.time() * 1000) if version is None else int(version)
+    path = f"{root.rstrip('/')}/v{number:015d}_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,3 +74,12 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     path = current_version(spark, root)
     return spark.read.parquet(path) if path else None
+
+
+def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """Union of every committed version, one folder per version number (a log)."""
+    paths = list(committed_versions(spark, root).values())
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
