@@ -195,11 +195,12 @@ class Prepared:
 
 def prepare(customers: DataFrame, period: float = HOLDOUT_PERIOD,
             test_fraction: float = TEST_FRACTION, seed: int = SEED,
-            threshold: float = NULL_THRESHOLD_PCT) -> Prepared:
+            threshold: float = NULL_THRESHOLD_PCT, keep: list[str] | None = None) -> Prepared:
     """Clean the table once and label every row train, test or validation.
 
     Output columns: p_codmes, key_value, grp_campecs06m, prob_value, monto,
-    target, features (map of feature name to model-ready value), split.
+    target, features (map of feature name to model-ready value), split, and
+    any ``keep`` columns carried through unchanged.
     """
     kept, dropped = drop_sparse(customers, threshold)
     log.info("dropped %d sparse column(s): %s", len(dropped), dropped)
@@ -216,7 +217,7 @@ def prepare(customers: DataFrame, period: float = HOLDOUT_PERIOD,
     out = labelled.select(
         clean_measure("p_codmes").alias("p_codmes"), "key_value", "grp_campecs06m",
         clean_measure("prob_value").alias("prob_value"), clean_measure("monto").alias("monto"),
-        "target", feature_map.alias("features"), split.alias("split"))
+        "target", feature_map.alias("features"), split.alias("split"), *(keep or []))
     return Prepared(out, feats, dropped)
 
 

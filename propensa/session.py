@@ -18,6 +18,7 @@ def build_session(master: str | None = None, app_name: str = "propensa",
     if master:
         builder = builder.master(master)
     builder = (builder
+               .config("spark.driver.memory", "16g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
