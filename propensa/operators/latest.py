@@ -43,9 +43,15 @@ def latest_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     by an older one.
     """
     if model is not None:
+        # One model: group on period and customer only, so a later join on
+        # those two keys reuses this aggregation's partitioning.
         scores = scores.where(F.col("model_id") == F.lit(model))
-    latest = latest_per_key(scores, SCORE_KEYS, ["scored_at", "score_id"],
-                            ["score_id", "prob", "scored_at"])
+        latest = latest_per_key(scores, ["p_codmes", "key_value"], ["scored_at", "score_id"],
+                                ["score_id", "prob", "scored_at"])
+        latest = latest.withColumn("model_id", F.lit(model))
+    else:
+        latest = latest_per_key(scores, SCORE_KEYS, ["scored_at", "score_id"],
+                                ["score_id", "prob", "scored_at"])
     return latest.select(*SCORE_KEYS, "score_id",
                          nan_to_null("prob").alias("prob"), "scored_at")
 

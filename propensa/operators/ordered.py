@@ -51,6 +51,7 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str],
         return big.select("*", *[F.lit(v).cast(types[k]).alias(k)
                                  for k, v in rows[0].asDict().items()])
     if small_rows is None:
+        small = small.persist()
         small_rows = small.count()
     right = small.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                          *[c for c in small.columns if c not in keys])
@@ -79,6 +80,7 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], weights: Sequence[str],
     weights = list(weights)
     single = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
+    df = df.persist()
     n = df.count()
     if n <= single:
         w = (Window.partitionBy(*by).orderBy(*order)

@@ -225,3 +225,16 @@ def prepare_training_data(spark: SparkSession, base_dir: str, period: float = HO
                           test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Cleaned customer rows labelled train, test or validation."""
     return prepare(tables.customer_months(spark, base_dir), period, test_fraction, seed).rows
+
+
+def align_schemas(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each side the other's missing columns as 0, in the train side's order.
+
+    Existing nulls stay null; only absent columns are filled.
+    """
+    order = list(train.columns) + [c for c in test.columns if c not in train.columns]
+
+    def shaped(df):
+        return df.select(*[F.col(c) if c in df.columns else F.lit(0).alias(c) for c in order])
+
+    return shaped(train), shaped(test)

@@ -173,3 +173,33 @@ def test_export_round_trip(spark, scratch):
     assert back[0]["coddoc"] == "a|b" and back[0]["variable1"] == 'say "hi"'
     assert back[0]["variable2"] == 1e-6
     assert back[1]["variable1"] is None and back[1]["puntuacion"] is None
+
+
+def test_csv_scan_types_and_keys(spark, scratch):
+    from propensa.sources.csv_scan import read_csv
+
+    path = f"{scratch}/c.csv"
+    with open(path, "w") as fh:
+        fh.write("key_value,amount,flag,count,note\n00123456,1.5,True,3,a\n00000001,NA,False,,null\n")
+    df = read_csv(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types == {"key_value": "string", "amount": "double", "flag": "boolean",
+                     "count": "bigint", "note": "string"}
+    rows = df.orderBy("key_value").collect()
+    assert rows[1]["key_value"] == "00123456" and rows[0]["amount"] is None
+    assert rows[0]["note"] is None
+
+
+def test_align_schemas(spark):
+    from propensa.plans.preparation import align_schemas
+
+    a = spark.createDataFrame([(1, None)], "a int, b int")
+    b = spark.createDataFrame([(2, 3)], "b int, c int")
+    x, y = align_schemas(a, b)
+    assert x.columns == ["a", "b", "c"] and y.columns == ["a", "b", "c"]
+    assert x.collect()[0] == (1, None, 0) and y.collect()[0] == (0, 2, 3)
+
+
+def test_missing_reports_read_empty(spark, scratch):
+    assert sinks.read_monitoring_report(spark, f"{scratch}/nothing.json").count() == 0
+    assert sinks.read_recall_table(spark, f"{scratch}/nothing").count() == 0
