@@ -37,8 +37,9 @@ def start_extract_ingest(lines: DataFrame, initial_customers: DataFrame, root: s
         if snapshots.has_version(spark, winners_root, batch_id):
             return
         if not snapshots.has_version(spark, log_root, batch_id):
+            # Partitioned by file, so re-parsing touched files reads only their lines.
             snapshots.write_version(batch.select("file_name", "line_no", "line", "landed_at"),
-                                    log_root, version=batch_id)
+                                    log_root, partition_by=["file_name"], version=batch_id)
         touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         landed = snapshots.read_all(spark, log_root, LINE_SCHEMA) \
             .where(F.col("file_name").isin(touched)).dropDuplicates(["file_name", "line_no"])
