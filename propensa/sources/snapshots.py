@@ -1,6 +1,6 @@
 """Versioned table snapshots for atomic replace, upsert and exactly-once batches.
 
-A table root holds one folder per written version, ``v<number>_<id>``,
+A table root holds one folder per written version, ``version=<number>_<id>``,
 where the number is a time stamp or a streaming batch id. A version is
 visible only once Spark has committed it (its ``_SUCCESS`` marker exists),
 so readers always see a whole version, never a partial overwrite. Nothing
@@ -15,6 +15,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PREFIX = "version="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,7 +35,7 @@ def _committed_names(spark: SparkSession, root: str) -> list[str]:
     out = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and \
+        if status.isDirectory() and name.startswith(_PREFIX) and \
                 fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(name)
     return sorted(out)
@@ -41,7 +45,7 @@ def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root`` by number (first committed folder wins)."""
     out: dict[int, str] = {}
     for name in _committed_names(spark, root):
-        number = int(name[1:].split("_", 1)[0])
+        number = int(name[len(_PREFIX):].split("_", 1)[0])
         out.setdefault(number, f"{root.rstrip('/')}/{name}")
     return dict(sorted(out.items()))
 
@@ -63,7 +67,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     job passes its batch id.
     """
     number = int(time.time() * 1000) if version is None else int(version)
-    path = f"{root.rstrip('/')}/v{number:015d}_{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/{_PREFIX}{number:015d}_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -76,10 +80,22 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def read_all(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Union of every committed version, one folder per version number (a log)."""
+def read_all(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """Every committed version read as one table (a log), one folder per version number.
+
+    Versions may be partitioned; partition filters on the result prune folders.
+    """
     paths = list(committed_versions(spark, root).values())
     if not paths:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    try:
+        df = spark.read.option("basePath", root).parquet(*paths)
+    except Exception as err:  # committed versions that hold no rows at all
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    if schema is None:
+        return df.drop("version")
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
