@@ -52,7 +52,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     base = f"{data_root}/{scale}"
     actual = QUERIES[name](spark, base).collect()
