@@ -78,7 +78,7 @@ def bin_histogram(baseline: DataFrame, current: DataFrame, value: str,
     """
     by = list(by)
     qs = [i / n_bins for i in range(n_bins + 1)]
-    base = baseline.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    base = baseline.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).persist()
     cur = current.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if edges is None:
         edges = edges_array(exact_quantiles(base, "_v", qs, by, **kw), by)
@@ -146,6 +146,7 @@ def score_deciles(df: DataFrame, score: str = "prob", by: Sequence[str] = (),
     equal scores share a decile, and repeated edges leave deciles empty.
     """
     by = list(by)
+    df = df.persist()  # read once for the edges and once for the deciles
     qs = [i / n for i in range(1, n)]
     edges = edges_array(exact_quantiles(df, score, qs, by, **kw), by)
     withe = join_small(df, edges, by)

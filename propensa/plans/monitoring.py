@@ -351,3 +351,42 @@ def label_rate_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("p_codmes", "rows", "positives",
                       (F.col("positives").cast("double") / F.col("rows")).alias("positive_rate")
                       ).orderBy("p_codmes")
+
+
+def gain_by_decile(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL,
+                   period: float = HOLDOUT_PERIOD) -> DataFrame:
+    """Gain chart: contacting deciles 1..d reaches this share of rows and of responders.
+
+    cumulative_lift is the responder share over the contact share (1.0 means
+    no better than random contact).
+    """
+    per = positives_per_decile(spark, base_dir, model, period)
+    totals = per.agg(F.sum("rows").alias("_r"), F.sum("positives").alias("_p"))
+    from pyspark.sql import Window
+    # One row per decile (at most ten), so one ordered window is cheap.
+    w = Window.orderBy("decil").rowsBetween(Window.unboundedPreceding, 0)
+    out = join_small(per, totals, []).select(
+        "decil", "rows", "positives",
+        (F.sum("rows").over(w) / F.col("_r")).alias("contact_share"),
+        F.when(F.col("_p") > 0, F.sum("positives").over(w) / F.col("_p")).alias("responder_share"))
+    return out.select("*", (F.col("responder_share") / F.col("contact_share")).alias("cumulative_lift")) \
+        .orderBy("decil")
+
+
+def segment_drift_psi(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL,
+                      period: float = HOLDOUT_PERIOD, segment: str = "segmento") -> DataFrame:
+    """PSI, AUC and rows of the held-out month per customer segment.
+
+    Each segment's held-out scores are compared with the same segment's
+    scores in the other months, so drift can be traced to the segments that
+    carry it. Segment values are compared as stored (null is a segment).
+    """
+    rows = scored(spark, base_dir, model, columns=("p_codmes", "key_value", "target", segment)) \
+        .persist()
+    baseline, current = _split(rows, period)
+    drift = psi_from_histogram(bin_histogram(baseline, current, "prob", by=[segment]), by=[segment])
+    quality = auc_by_group(current, by=[segment]).select(segment, "auc")
+    out = drift.join(quality, on=drift[segment].eqNullSafe(quality[segment]), how="left") \
+        .drop(quality[segment])
+    return out.select(segment, "baseline_rows", "current_rows", "psi_score", "psi_flag", "auc") \
+        .orderBy(segment)

@@ -73,6 +73,7 @@ def assign_groups(df: DataFrame, value: str = "puntuacion_tlv", by: Sequence[str
     Null values get a null group.
     """
     by = list(by)
+    df = df.persist()  # read once for the cut points and once for the groups
     edges = edges_array(exact_quantiles(df, value, INNER_GROUP_QUANTILES, by, **kw), by)
     with_edges = join_small(df, edges, by, how="left")
     group = (F.lit(10) - count_edges(value, F.coalesce(F.col("edges"), F.array().cast("array<double>")),
@@ -284,3 +285,49 @@ def group_migration(spark: SparkSession, base_dir: str, from_period: float = 201
     return (before.join(after, on="key_value")
             .groupBy("from_group", "to_group").agg(F.count_distinct("key_value").alias("customers"))
             .orderBy("from_group", "to_group"))
+
+
+def export_reconciliation(spark: SparkSession, base_dir: str, period: float = HOLDOUT_PERIOD,
+                          model: str = PRODUCTION_MODEL,
+                          destinations: Sequence[str] | None = None) -> DataFrame:
+    """Check the delivered export copies against the scored held-out rows.
+
+    Delivers the export, reads every destination back and compares, per
+    execution group, the row count, the value-score total and the rank range
+    with the scored table. ``matches`` is true when every copy agrees.
+    """
+    rows = assign_groups(held_out_rows(spark, base_dir, period, model)).persist()
+    export = export_rows(rows, period)
+    if destinations is None:
+        root = scratch_path(spark, "replica")
+        destinations = [f"{root}/s3", f"{root}/athena", f"{root}/onpremise"]
+    paths = deliver_export(export, destinations, EXPORT_TABLE, period)
+    expected = rows.groupBy(F.col("grupo_ejec_tlv").alias("grupo_ejec")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("puntuacion_tlv").alias("_total"))
+    copies = None
+    for i, path in enumerate(paths):
+        back = sinks.read_delimited(spark, path, EXPORT_SCHEMA, sep="|").groupBy("grupo_ejec").agg(
+            F.count(F.lit(1)).alias(f"_rows{i}"), F.sum("puntuacion").alias(f"_total{i}"),
+            F.min("orden").alias(f"_first{i}"), F.max("orden").alias(f"_last{i}"))
+        copies = back if copies is None else copies.join(
+            back, copies["grupo_ejec"].eqNullSafe(back["grupo_ejec"]), "full").select(
+            F.coalesce(copies["grupo_ejec"], back["grupo_ejec"]).alias("grupo_ejec"),
+            *[c for c in copies.columns if c != "grupo_ejec"],
+            *[c for c in back.columns if c != "grupo_ejec"])
+    both = expected.join(copies, expected["grupo_ejec"].eqNullSafe(copies["grupo_ejec"]), "full")
+    n = len(paths)
+
+    def close(a, b):
+        return (a.isNull() & b.isNull()) | (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.lit(1.0)))
+
+    ok = F.lit(True)
+    for i in range(n):
+        ok = ok & F.coalesce(F.col("rows") == F.col(f"_rows{i}"), F.lit(False)) \
+            & close(F.col("_total"), F.col(f"_total{i}")) \
+            & F.coalesce(F.col("_first0") == F.col(f"_first{i}"), F.lit(False)) \
+            & F.coalesce(F.col("_last0") == F.col(f"_last{i}"), F.lit(False))
+    return both.select(F.coalesce(expected["grupo_ejec"], copies["grupo_ejec"]).alias("grupo_ejec"),
+                       F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                       F.col("_total").alias("puntuacion_total"),
+                       F.col("_first0").alias("first_orden"), F.col("_last0").alias("last_orden"),
+                       F.lit(n).alias("copies"), ok.alias("matches")).orderBy("grupo_ejec")

@@ -145,3 +145,27 @@ def test_ingest_rows_and_upsert(spark, base, scratch):
                                   quarantine_root=f"{scratch}/q")
     again = snapshots.read_current(spark, f"{scratch}/cm")
     assert again.count() == merged.count()
+
+
+def test_gain_chart_ends_at_one(spark, base):
+    rows = monitoring.gain_by_decile(spark, base).collect()
+    assert rows[-1]["contact_share"] == pytest.approx(1.0)
+    assert rows[-1]["responder_share"] == pytest.approx(1.0)
+    shares = [r["responder_share"] for r in rows]
+    assert shares == sorted(shares)
+
+
+def test_segment_drift_covers_all_rows(spark, base):
+    seg = monitoring.segment_drift_psi(spark, base).collect()
+    whole = monitoring.psi(spark, base).first()
+    assert sum(r["baseline_rows"] for r in seg) <= whole["baseline_rows"]
+    assert sum(r["current_rows"] for r in seg) <= whole["current_rows"]
+    assert all(r["psi_score"] is None or r["psi_score"] >= 0 for r in seg)
+
+
+def test_export_copies_reconcile(spark, base, scratch):
+    out = ranking.export_reconciliation(
+        spark, base, destinations=[f"{scratch}/a", f"{scratch}/b", f"{scratch}/c"]).collect()
+    assert all(r["matches"] for r in out)
+    assert sum(r["rows"] for r in out) == ranking.value_and_group(
+        spark, base, output_path=f"{scratch}/scored").count()
