@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from propensa.functions.expressions import decay_percent, nan_to_null, psi_flag
 from propensa.operators.latest import latest_per_key
 from propensa.session import scratch_path
-from propensa.sources import sinks, tables
+from propensa.sources import sinks, snapshots, tables
 
 DEFAULT_EXPERIMENT = "propension_tarjeta"
 DECAY_LIMIT_PCT = 10.0
@@ -30,10 +30,11 @@ def distinct_runs(history: DataFrame) -> DataFrame:
 
 
 def run_history_dedup(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
-    """Compact the history to one row per run, rewritten partitioned by experiment."""
+    """Compact the history to one row per run, committed as a new version partitioned by experiment."""
     runs = distinct_runs(tables.run_history(spark, base_dir))
-    path = output_path or scratch_path(spark, "run_history")
-    runs.write.mode("overwrite").partitionBy("experiment").parquet(path)
+    root = output_path or scratch_path(spark, "run_history")
+    # A new committed version: readers of the history never see a half-written one.
+    path = snapshots.write_version(runs, root, partition_by=["experiment"])
     return spark.read.parquet(path).select(*RUN_COLUMNS)
 
 

@@ -59,3 +59,19 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     expected = reference_rows(base, name)
     ok, why = same_rows(actual, expected)
     assert ok, f"{name} at {scale}: {why}"
+
+
+RANGE_PATH = ["quantile_edges", "psi", "roc_auc", "score_deciles", "value_and_group",
+              "tlv_rank_by_period", "psi_by_period", "model_quality_by_period"]
+
+
+@pytest.mark.parametrize("name", RANGE_PATH)
+def test_range_partitioned_path_matches(spark, data_root, name, monkeypatch):
+    """The same answers when every ordered step takes the range-partitioned path."""
+    from propensa.operators import ordered
+
+    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 700)
+    base = f"{data_root}/sf0.01"
+    ok, why = same_rows(QUERIES[name](spark, base).collect(), reference_rows(base, name))
+    assert ok, f"{name}: {why}"
