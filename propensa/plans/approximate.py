@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from propensa.operators.metrics import DECILE_QS, bin_histogram, psi_from_histogram
 from propensa.operators.ordered import count_edges, join_small
 from propensa.plans.monitoring import HOLDOUT_PERIOD, PRODUCTION_MODEL, _split, scored
-from propensa.plans.ranking import GROUP_QUANTILES, INNER_GROUP_QUANTILES, held_out_rows
+from propensa.plans.ranking import INNER_GROUP_QUANTILES, held_out_rows
 
 RANK_ERROR = 0.001
 
@@ -121,7 +121,3 @@ def approx_execution_groups(spark: SparkSession, base_dir: str, period: float =
         if edges.count() == 1 else rows.withColumn("_e", F.array().cast("array<double>"))
     group = (F.lit(10) - count_edges("puntuacion_tlv", F.col("_e"), strict=True)).cast("int")
     return with_edges.select("p_codmes", "key_value", "puntuacion_tlv", group.alias("grupo_ejec_tlv"))
-
-
-__all__ = ["approx_quantile_edges", "approx_psi", "approx_auc", "approx_distinct_customers",
-           "approx_execution_groups", "GROUP_QUANTILES"]

@@ -11,7 +11,6 @@ readers never see a partially written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensa.functions.expressions import nan_to_null
 from propensa.operators.latest import SCORE_KEYS, latest_per_key, latest_scores
