@@ -102,3 +102,20 @@ def test_expand_counts_spreads_large_counts(spark):
     assert counts == {"a": 2500, "b": 1}
     idx = sorted(r["_copy"] for r in out.where("k = 'a'").select("_copy").collect())
     assert idx == list(range(2500))
+
+
+def test_rank_rows_range_path_with_hot_copies(spark, monkeypatch):
+    from propensa.operators import ordered
+    from propensa.plans.ranking import rank_rows
+
+    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 5)
+    rows = [(f"k{i:03d}", float(i % 7) if i % 5 else None) for i in range(60)]
+    rows += [("hot", 3.0)] * 250  # one row repeated many times
+    df = spark.createDataFrame(rows, "key_value string, v double")
+    out = rank_rows(df, [F.desc_nulls_last("v"), F.asc_nulls_first("key_value")]).collect()
+    ranks = sorted(r["orden"] for r in out)
+    assert ranks == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    got = [(r["key_value"], r["v"]) for r in sorted(out, key=lambda r: r["orden"])]
+    assert got == expected
