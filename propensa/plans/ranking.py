@@ -331,3 +331,34 @@ def export_reconciliation(spark: SparkSession, base_dir: str, period: float = HO
                        F.col("_total").alias("puntuacion_total"),
                        F.col("_first0").alias("first_orden"), F.col("_last0").alias("last_orden"),
                        F.lit(n).alias("copies"), ok.alias("matches")).orderBy("grupo_ejec")
+
+
+def campaign_budget_cut(spark: SparkSession, base_dir: str, budget_share: float = 0.30,
+                        period: float = HOLDOUT_PERIOD, model: str = PRODUCTION_MODEL) -> DataFrame:
+    """Which execution groups fit a contact budget, best group first.
+
+    Per group: rows, expected responders (sum of scores), observed
+    responders, and the running totals from group 1 down. ``in_budget`` is
+    true for the groups whose running row count stays within
+    ``budget_share`` of the month's scored rows.
+    """
+    from pyspark.sql import Window
+
+    cm = tables.customer_months(spark, base_dir).where(F.col("p_codmes") == F.lit(period))
+    scored = score_rows(cm.select("p_codmes", "key_value", "grp_campecs06m", "prob_value",
+                                  "monto", "target"), tables.model_scores(spark, base_dir), model)
+    rows = assign_groups(scored.select("key_value", "prob", "target", "puntuacion_tlv"))
+    per = rows.where(F.col("grupo_ejec_tlv").isNotNull()).groupBy("grupo_ejec_tlv").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("prob").alias("expected_responders"),
+        F.count_if(F.col("target") == 1).alias("responders"))
+    # At most ten group rows remain, so one ordered window is cheap.
+    w = Window.orderBy("grupo_ejec_tlv").rowsBetween(Window.unboundedPreceding, 0)
+    total = per.agg(F.sum("rows").alias("_n"))
+    out = join_small(per, total, []).select(
+        "grupo_ejec_tlv", "rows", "expected_responders", "responders",
+        F.sum("rows").over(w).alias("cumulative_rows"),
+        F.sum("expected_responders").over(w).alias("cumulative_expected"),
+        F.sum("responders").over(w).alias("cumulative_responders"),
+        (F.sum("rows").over(w) <= F.lit(budget_share) * F.col("_n")).alias("in_budget"))
+    return out.orderBy("grupo_ejec_tlv")

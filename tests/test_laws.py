@@ -169,3 +169,14 @@ def test_export_copies_reconcile(spark, base, scratch):
     assert all(r["matches"] for r in out)
     assert sum(r["rows"] for r in out) == ranking.value_and_group(
         spark, base, output_path=f"{scratch}/scored").count()
+
+
+def test_budget_cut_running_totals(spark, base):
+    rows = ranking.campaign_budget_cut(spark, base).collect()
+    assert [r["grupo_ejec_tlv"] for r in rows] == sorted(r["grupo_ejec_tlv"] for r in rows)
+    running = 0
+    for r in rows:
+        running += r["rows"]
+        assert r["cumulative_rows"] == running
+    flags = [r["in_budget"] for r in rows]
+    assert flags == sorted(flags, reverse=True)
