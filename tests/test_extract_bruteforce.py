@@ -88,3 +88,51 @@ def test_ingest_matches_plain_parse(spark, data_root, scale, scratch):
                 assert math.isclose(a, b, rel_tol=1e-12) or (math.isnan(a) and math.isnan(b)), (c, a, b)
             else:
                 assert a == b, (key(r), c, a, b)
+
+
+def _profile_type(values):
+    import re
+
+    present = [v for v in values if v is not None]
+    if not present:
+        return "double"
+    if all(v in extracts.PROFILE_BOOLEANS for v in present):
+        return "boolean"
+    if all(re.fullmatch(r"-?[0-9]+", v) for v in present):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in present):
+        return "double"
+    return "string"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_profile_matches_plain_parse(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    files = {}
+    for f, n, text, _ in (tuple(r) for r in tables.extract_lines(spark, base).collect()):
+        files.setdefault(f, []).append((n, text))
+    expected = {}
+    for f, rows in files.items():
+        head = [t for n, t in rows if n == 1]
+        if not head:
+            continue
+        header_text = head[0].removesuffix("\r")
+        header = next(csv.reader([header_text]))
+        cells = {i: [] for i in range(len(header))}
+        for n, text in rows:
+            text = text.removesuffix("\r")
+            if n == 1 or text.strip() == "" or text == header_text:
+                continue
+            fields = next(csv.reader([text]))
+            if len(fields) != len(header):
+                continue
+            for i, v in enumerate(fields):
+                cells[i].append(None if v in extracts.NULL_SPELLINGS else v)
+        for i, col in enumerate(header):
+            vals = cells[i]
+            expected[(f, col)] = (i + 1, _profile_type(vals),
+                                  sum(v is None for v in vals), sum(v is not None for v in vals))
+    got = {(r["file_name"], r["column_name"]): (r["position"], r["inferred_type"], r["null_fields"],
+                                                r["value_fields"])
+           for r in ingest.extract_schema_profile(spark, base).collect()}
+    assert got == expected
