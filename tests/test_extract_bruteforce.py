@@ -136,3 +136,53 @@ def test_schema_profile_matches_plain_parse(spark, data_root, scale):
                                                 r["value_fields"])
            for r in ingest.extract_schema_profile(spark, base).collect()}
     assert got == expected
+
+
+def _model_value(v):
+    import numpy as np
+
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        v = -9999999.0
+    if isinstance(v, bool):
+        v = 1.0 if v else 0.0
+    narrowed = float(np.float32(v))
+    return float(np.rint(narrowed * 1e4) / 1e4)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scoring_schema_matches_plain_values(spark, data_root, scale):
+    from propensa.plans import preparation
+
+    base = f"{data_root}/{scale}"
+    lines = [tuple(r) for r in tables.extract_lines(spark, base).collect()]
+    rows = {(r["p_codmes"], r["key_value"]): r for r in brute_force(lines)}
+    feats = [r["feature"] for r in preparation.select_features(spark, base).collect()]
+    got = ingest.align_scoring_schema(spark, base).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        src = rows[(r["p_codmes"], r["key_value"])]
+        want = {f: (_model_value(src[f]) if f in TYPES else 0.0) for f in feats}
+        assert set(r["features"]) == set(want)
+        for f, v in want.items():
+            assert r["features"][f] == pytest.approx(v, rel=1e-12, abs=1e-12), (f, r["features"][f], v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_customer_dedup_matches_plain_pick(spark, data_root, scale, scratch):
+    from propensa.plans import feeds
+
+    base = f"{data_root}/{scale}"
+    raw = tables.customer_months(spark, base).collect()
+    groups = {}
+    for r in raw:
+        groups.setdefault((r["p_codmes"], r["key_value"]), []).append(r)
+    got = feeds.customer_months_dedup(spark, base, table_root=f"{scratch}/cm").collect()
+    assert len(got) == len(groups)
+    for r in got:
+        rows = groups[(r["p_codmes"], r["key_value"])]
+        latest = max(x["fec_carga"] for x in rows)
+        assert r["fec_carga"] == latest
+        tied = {tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in x)
+                for x in rows if x["fec_carga"] == latest}
+        mine = tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+        assert mine in tied
