@@ -390,3 +390,22 @@ def segment_drift_psi(spark: SparkSession, base_dir: str, model: str = PRODUCTIO
         .drop(quality[segment])
     return out.select(segment, "baseline_rows", "current_rows", "psi_score", "psi_flag", "auc") \
         .orderBy(segment)
+
+
+def score_stability_by_customer(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL,
+                                jump: float = 0.2) -> DataFrame:
+    """Month-to-month change of each customer's current score.
+
+    One row per customer and period whose previous calendar month also has a
+    non-null current score for the customer; ``jumped`` flags a change of at
+    least ``jump`` in either direction. An equi-join on the customer and the
+    following month pairs the months, so no window spans a customer's history.
+    """
+    current = latest_scores(tables.model_scores(spark, base_dir), model) \
+        .where(F.col("prob").isNotNull()).select("p_codmes", "key_value", "prob")
+    before = current.select(next_month("p_codmes").alias("p_codmes"), "key_value",
+                            F.col("prob").alias("previous_prob"))
+    pairs = current.join(before, on=["p_codmes", "key_value"])
+    change = F.col("prob") - F.col("previous_prob")
+    return pairs.select("p_codmes", "key_value", "previous_prob", "prob", change.alias("change"),
+                        (F.abs(change) >= F.lit(jump)).alias("jumped"))

@@ -180,3 +180,20 @@ def test_budget_cut_running_totals(spark, base):
         assert r["cumulative_rows"] == running
     flags = [r["in_budget"] for r in rows]
     assert flags == sorted(flags, reverse=True)
+
+
+def test_score_stability_pairs_consecutive_months(spark, base):
+    from propensa.operators.latest import latest_scores
+
+    cur = {(r["p_codmes"], r["key_value"]): r["prob"]
+           for r in latest_scores(tables.model_scores(spark, base), "prop-gbt-v3").collect()
+           if r["prob"] is not None}
+
+    def prev(p):
+        p = int(p)
+        return float((p // 100 - 1) * 100 + 12 if p % 100 == 1 else p - 1)
+
+    expected = {(p, k): (cur[(prev(p), k)], v) for (p, k), v in cur.items() if (prev(p), k) in cur}
+    got = {(r["p_codmes"], r["key_value"]): (r["previous_prob"], r["prob"])
+           for r in monitoring.score_stability_by_customer(spark, base).collect()}
+    assert got == expected
