@@ -14,12 +14,12 @@ into all pairs:
 
 1. Documents with the same set form one class, which one document stands for.
 2. Each bucket compares its members with one hub, the member that shares most
-   keys with others. Confirmed links give first components.
-3. Members of buckets that still hold several components are compared across
-   components by an exact prefix filter: with shingles in one global order,
-   rare ones first, two sets can only reach the similarity if they share a
-   shingle early enough in both. Sets that differ too much never meet, however
-   large the bucket, and no link between different components is lost.
+   keys with others. Confirmed links give stars of documents that belong together.
+3. Members of buckets that hold several stars are compared across stars by an
+   exact prefix filter: with shingles in one global order, rare ones first, two
+   sets can only reach the similarity if they share a shingle early enough in
+   both. Sets that differ too much never meet, however large the bucket, and no
+   link between different stars is lost.
 """
 
 from __future__ import annotations
@@ -70,9 +70,8 @@ def minhash_components(docs: DataFrame, width: int = 5, percent: int = 80,
              .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct())
     sets = _sets_of(docs, shared.select(F.col("rep").alias("doc_id")).distinct(), width).checkpoint()
     links = _confirmed(pairs, sets, percent).checkpoint()
-    first = connected_components(links)
 
-    apart = _apart(shared, first)
+    apart = _apart(shared, _stars(links))
     more = _confirmed(_early_matches(sets.join(apart, "doc_id"), percent), sets, percent)
     found = connected_components(links.unionByName(more))
 
@@ -157,43 +156,52 @@ def _can_reach(one: Column, two: Column, percent: int) -> Column:
     return 100 * F.least(one, two) >= percent * F.greatest(one, two)
 
 
-def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, component`` of classes in buckets that hold more than one component."""
-    placed = (shared.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-              .select("key", "rep", F.coalesce("component", "rep").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+def _stars(links: DataFrame) -> DataFrame:
+    """``rep, star``: the best linked document among each linked one and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    degrees = both.groupBy("a").agg(F.count("b").alias("degree"))
+    near = both.select("a", F.col("b").alias("c")).unionByName(degrees.select("a", F.col("a").alias("c")))
+    return (near.join(degrees.withColumnRenamed("a", "c"), "c").groupBy("a")
+            .agg(F.max(F.struct("degree", (-F.col("c")).alias("c"))).alias("best"))
+            .select(F.col("a").alias("rep"), (-F.col("best.c")).alias("star")))
+
+
+def _apart(shared: DataFrame, stars: DataFrame) -> DataFrame:
+    """``doc_id, star`` of classes in buckets that hold more than one star."""
+    placed = shared.join(stars, "rep", "left").select("key", "rep", F.coalesce("star", "rep").alias("star"))
+    mixed = (placed.groupBy("key").agg(F.min("star").alias("low"), F.max("star").alias("high"))
              .where("low <> high").select("key"))
-    return placed.join(mixed, "key").select(F.col("rep").alias("doc_id"), "component").distinct()
+    return placed.join(mixed, "key").select(F.col("rep").alias("doc_id"), "star").distinct()
 
 
 def _early_matches(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` across components that share a shingle early enough in both sets.
+    """Pairs ``a, b`` across stars that share a shingle early enough in both sets.
 
     If two sets of sizes x and y have an overlap of at least
     o = percent * (x + y) / (100 + percent), their first common shingle lies at
     a place before x - o + 1 in one and y - o + 1 in the other.
     """
-    tokens = sets.select("doc_id", "component", F.size("shingles").alias("size"),
+    tokens = sets.select("doc_id", "star", F.size("shingles").alias("size"),
                          F.explode("shingles").alias("shingle"))
     spread = tokens.groupBy("shingle").agg(F.count("doc_id").alias("spread"))
     # A shingle of one document only can't match, but takes a place before those that can.
     ordered = (tokens.join(spread, "shingle")
-               .groupBy("doc_id", "component", "size")
+               .groupBy("doc_id", "star", "size")
                .agg(F.sum(F.when(F.col("spread") == 1, 1).otherwise(0)).alias("alone"),
                     F.array_sort(F.collect_list(F.when(F.col("spread") > 1, F.struct("spread", "shingle"))))
                     .alias("rest")))
     within = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     places = (ordered.where(F.col("alone") < within)
-              .select("doc_id", "component", "size", "alone",
+              .select("doc_id", "star", "size", "alone",
                       F.posexplode(F.slice("rest", F.lit(1), (within - F.col("alone")).cast("int")))
                       .alias("at", "token"))
-              .select("doc_id", "component", "size", (F.col("at") + F.col("alone")).alias("place"),
+              .select("doc_id", "star", "size", (F.col("at") + F.col("alone")).alias("place"),
                       F.col("token.shingle").alias("shingle")))
     a, b = places.alias("a"), places.alias("b")
     needed = F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent))
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.doc_id") < F.col("b.doc_id"))
-                   & (F.col("a.component") != F.col("b.component"))
+                   & (F.col("a.star") != F.col("b.star"))
                    & _can_reach(F.col("a.size"), F.col("b.size"), percent)
                    & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed))
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
