@@ -74,7 +74,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity score of every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

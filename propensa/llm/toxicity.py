@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensa.session import checkpoint_dir
+
 SHORTEST, LONGEST = 4, 10
 # Terms from this length on are also met with one wrong, missing or extra letter.
 FUZZY_FROM = 5
@@ -152,26 +154,31 @@ def features(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(counts[:, :5]), 20 * counts[:, 0] / np.maximum(counts[:, 5], 1)])
 
 
-def train_toxicity(labelled: DataFrame, max_docs: int = 20_000, min_share: float = 0.01, min_odds: float = 30,
-                   max_terms: int = 200) -> ToxicityModel:
-    """Learn lexicon and weights from ``text`` and ``toxic`` (0 or 1).
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, min_share: float = 0.01,
+                   min_odds: float = 30, max_terms: int = 200) -> ToxicityModel:
+    """Learn lexicon and weights from ``doc_id, text`` and their labels ``doc_id, toxic`` (0 or 1).
 
-    About ``max_docs`` texts of each label are used, chosen by a hash of the
-    text. A term is a beginning of ``SHORTEST`` to ``LONGEST`` letters that at
-    least ``min_share`` of the toxic texts have (three texts at least), with
-    odds of ``min_odds`` against the others; ``max_terms`` bounds the lexicon.
-    Rows with null text or label are ignored. If one label is missing, the
-    score is the share of toxic texts for every text.
+    About ``max_docs`` documents of each label are used, chosen by a hash of
+    the id, so the labels sent to every task are few. A term is a beginning of
+    ``SHORTEST`` to ``LONGEST`` letters that at least ``min_share`` of the toxic
+    texts have (three texts at least), with odds of ``min_odds`` against the
+    others; ``max_terms`` bounds the lexicon. Rows with null text or label are
+    ignored. If one label is missing, the score is the share of toxic texts for
+    every text.
     """
-    known = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+    checkpoint_dir(docs.sparkSession)
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic or not clean:
-        share = (toxic + 1) / (toxic + clean + 2)
+    share = F.when(F.col("toxic") == 1, min(1.0, max_docs / max(toxic, 1))).otherwise(min(1.0, max_docs / max(clean, 1)))
+    few = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
+    chosen = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(few), "doc_id")
+              .select("text", "toxic").checkpoint())
+    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    if not bad or not good:
+        share = (bad + 1) / (bad + good + 2)
         return ToxicityModel(compile_terms([]), [], np.zeros(FEATURES), float(np.log(share / (1 - share))))
-    share = F.when(F.col("toxic") == 1, min(1.0, max_docs / toxic)).otherwise(min(1.0, max_docs / clean))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share)
-    bad, good = min(toxic, max_docs), min(clean, max_docs)
 
     least = max(3, min_share * bad)
     common = (chosen.where("toxic = 1").mapInArrow(_beginnings(None), "term string, n long")
