@@ -18,7 +18,9 @@ Both ways give identical, exact results.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +36,30 @@ ROWS_PER_RANGE = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 
+_HELD = threading.local()
+
+
+@contextmanager
+def released():
+    """Drop what this module caches for the calling thread's work once the block ends."""
+    outer, _HELD.frames = getattr(_HELD, "frames", None), []
+    try:
+        yield
+    finally:
+        for df in _HELD.frames:
+            df.unpersist()
+        _HELD.frames = outer
+
+
+def _persist(df: DataFrame) -> DataFrame:
+    frames = getattr(_HELD, "frames", None)
+    if df.is_cached:
+        return df
+    if frames is not None:
+        frames.append(df)
+    return df.persist()
+
+
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str],
                small_rows: int | None = None, how: str = "inner") -> DataFrame:
     """Join a small per-group table onto ``big`` by null-safe key equality.
@@ -51,7 +77,7 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str],
         return big.select("*", *[F.lit(v).cast(types[k]).alias(k)
                                  for k, v in rows[0].asDict().items()])
     if small_rows is None:
-        small = small.persist()
+        small = _persist(small)
         small_rows = small.count()
     right = small.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                          *[c for c in small.columns if c not in keys])
@@ -80,7 +106,7 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], weights: Sequence[str],
     weights = list(weights)
     single = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
-    df = df.persist()
+    df = _persist(df)
     n = df.count()
     if n <= single:
         w = (Window.partitionBy(*by).orderBy(*order)
