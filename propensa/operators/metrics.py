@@ -90,9 +90,8 @@ def bin_histogram(baseline: DataFrame, current: DataFrame, value: str,
     counts = binned.groupBy(*by, "bin").agg(
         F.count_if(F.col("_set") == "b").alias("baseline_rows"),
         F.count_if(F.col("_set") == "c").alias("current_rows"))
-    sizes = tagged.groupBy(*by).agg(
-        F.count_if(F.col("_set") == "b").alias("_b_total"),
-        F.count_if(F.col("_set") == "c").alias("_c_total"))
+    sizes = counts.groupBy(*by).agg(
+        F.sum("baseline_rows").alias("_b_total"), F.sum("current_rows").alias("_c_total"))
     grid = edges.select(*by, F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
     grid = join_small(grid, sizes, by, how="left")
     full = _join_null_safe(grid, counts, [*by, "bin"])

@@ -36,8 +36,7 @@ def accuracy_for(rank_error: float) -> int:
 def approx_edges(df: DataFrame, value: str, qs, rank_error: float = RANK_ERROR) -> DataFrame:
     """One row ``edges`` (array in q order) of approximate quantiles of ``value``."""
     return df.where(F.col(value).isNotNull()).agg(
-        F.percentile_approx(value, list(qs), accuracy_for(rank_error)).alias("edges"),
-        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).select("edges")
+        F.percentile_approx(value, list(qs), accuracy_for(rank_error)).alias("edges"))
 
 
 def approx_quantile_edges(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL,

@@ -203,7 +203,7 @@ def prepare(customers: DataFrame, period: float = HOLDOUT_PERIOD,
     any ``keep`` columns carried through unchanged.
     """
     kept, dropped = drop_sparse(customers, threshold)
-    log.info("dropped %d sparse column(s): %s", len(dropped), dropped)
+    log.warning("dropped %d sparse column(s): %s", len(dropped), dropped)
     feats = feature_names(kept)
     cleaned = normalize_text(kept, ["grp_campecs06m"])
     holdout = F.col("p_codmes") == F.lit(period)

@@ -228,16 +228,16 @@ def deliver_export(export: DataFrame, destinations: Sequence[str], table: str =
                    period: float = HOLDOUT_PERIOD) -> list[str]:
     """Write the export, in rank order and pipe-delimited, to every destination.
 
-    The export is checkpointed once so the copies are identical; each
+    The export is sorted and checkpointed once so the copies are identical; each
     destination gets ``replica_<table>_<period>`` as a folder of ordered part
     files with a header.
     """
-    fixed = export.checkpoint(eager=True)
+    fixed = export.orderBy("orden").checkpoint(eager=True)
     name = f"replica_{table}_{int(period)}"
     paths = []
     for dest in destinations:
         path = f"{dest.rstrip('/')}/{name}"
-        sinks.write_delimited(fixed, path, sep="|", order_by=["orden"])
+        sinks.write_delimited(fixed, path, sep="|")
         paths.append(path)
     return paths
 

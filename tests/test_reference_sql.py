@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from propensa.plans import feeds, history, monitoring, preparation, ranking
+from propensa.plans import features, feeds, history, monitoring, preparation, ranking
 
 from .helpers import SQL_DIR, reference_rows, same_rows
 
@@ -50,6 +50,7 @@ QUERIES = {
     "select_features": preparation.select_features,
     "run_history_dedup": history.run_history_dedup,
     "score_monitoring_report": monitoring.score_monitoring_report,
+    "response_history": features.response_history,
 }
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
