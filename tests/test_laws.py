@@ -158,8 +158,8 @@ def test_gain_chart_ends_at_one(spark, base):
 def test_segment_drift_covers_all_rows(spark, base):
     seg = monitoring.segment_drift_psi(spark, base).collect()
     whole = monitoring.psi(spark, base).first()
-    assert sum(r["baseline_rows"] for r in seg) <= whole["baseline_rows"]
-    assert sum(r["current_rows"] for r in seg) <= whole["current_rows"]
+    assert sum(r["baseline_rows"] for r in seg) == whole["baseline_rows"]
+    assert sum(r["current_rows"] for r in seg) == whole["current_rows"]
     assert all(r["psi_score"] is None or r["psi_score"] >= 0 for r in seg)
 
 

@@ -45,7 +45,10 @@ def test_grouped_quantiles_both_paths_agree(spark):
     a = exact_quantiles(df, "v", [0.1, 0.5, 0.9], by=["g"]).collect()
     b = exact_quantiles(df, "v", [0.1, 0.5, 0.9], by=["g"], single_task_rows=0,
                         rows_per_range=50).collect()
-    key = lambda r: (r["g"], r["q"])
+
+    def key(r):
+        return r["g"], r["q"]
+
     assert sorted(a, key=key) == sorted(b, key=key)
 
 
