@@ -43,8 +43,7 @@ def latest_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     by an older one.
     """
     if model is not None:
-        # One model: group on period and customer only, so a later join on
-        # those two keys reuses this aggregation's partitioning.
+        # One model: period and customer are the whole key.
         scores = scores.where(F.col("model_id") == F.lit(model))
         latest = latest_per_key(scores, ["p_codmes", "key_value"], ["scored_at", "score_id"],
                                 ["score_id", "prob", "scored_at"])
@@ -61,9 +60,9 @@ def attach_scores(customers: DataFrame, scores: DataFrame, model: str,
     """Every customer row with the model's current score of its period and key.
 
     A left join: rows without a score (or with a null period) get a null
-    probability. Repeated customer rows each keep their copy. The score side
-    is already hash-partitioned on the join keys by its aggregation, so only
-    the customer side is shuffled.
+    probability. Repeated customer rows each keep their copy. Both sides are
+    shuffled for the join: Spark normalises the floating-point period in join
+    keys, so the partitioning of the score aggregation doesn't serve it.
     """
     current = (latest_scores(scores, model)
                .select("p_codmes", "key_value", F.col("prob").alias(prob_col)))
