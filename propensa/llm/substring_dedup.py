@@ -1,23 +1,27 @@
-"""Removal of repeated passages by line hashing.
-
-Every line is normalised (white space runs become one space, ends trimmed,
-lower case) and reduced to a 128-bit digest. Digests are grouped over the whole
-corpus; the earliest line, by document id and position, stays and all others
-are repeats. A passage is a run of neighbouring repeats; runs with enough words
-are cut from the text. Short phrases that many documents share on their own
-therefore stay, and a passage of several lines goes as a whole.
+"""Removal of repeated passages by hashing lines, cut into their sentences.
+
+Passages are often pasted into the middle of a line, so lines alone would miss
+them. Every sentence is normalised (white space runs become one space, ends
+trimmed, lower case) and reduced to a 128-bit digest. Digests are grouped over
+the whole corpus; the earliest sentence, by document id and position, stays and
+all others are repeats. A passage is a run of neighbouring repeats; runs with
+enough words are cut from the text. Short phrases that many documents share on
+their own therefore stay, and a passage of several sentences goes as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CUTS = "array<struct<start:int,length:int>>"
+_END = re.compile(r"[.!?]+[^\w\s]*[^\S\n]+|\n")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -26,49 +30,57 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique integer) and ``text``. All its rows and
     columns are returned with the passages cut from ``text``, plus ``removed``:
     an array of ``start, length`` in characters of the original text, in
-    order, each with the line feed that ended the passage (empty if nothing was
+    order, each with the white space that ended the passage (empty if nothing was
     cut; null texts stay null). ``docs`` must not have a column ``removed``.
     """
-    lines = docs.select("doc_id", "text").mapInArrow(_digests, "digest binary, doc_id long, line int")
-    first = (lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("line").alias("uses"))
-             .where("uses > 1").select("digest", "first"))
-    repeats = (lines.join(first, "digest").where(F.struct("doc_id", "line") != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_list("line").alias("removed")))
+    sentences = docs.select("doc_id", "text").mapInArrow(_digests, "high long, low long, doc_id long, at int")
+    first = (sentences.groupBy("high", "low")
+             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("at").alias("uses"))
+             .where("uses > 1").select("high", "low", "first"))
+    repeats = (sentences.join(first, ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
+               .groupBy("doc_id").agg(F.collect_list("at").alias("removed")))
     joined = docs.join(repeats, "doc_id", "left").select(*docs.columns, "removed")
     schema = joined.drop("removed").withColumn("removed", F.array().cast(CUTS)).schema
     return joined.mapInArrow(_cutter(min_words), schema)
 
 
+def sentence_ends(text: str) -> list[int]:
+    """Where each sentence ends, with the white space after it; a line feed always ends one."""
+    ends = [m.end() for m in _END.finditer(text)]
+    return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and place of every line that has words."""
+    """The digest and place of every sentence that has words, one batch per document."""
     for batch in batches:
-        digests, owners, places = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            for at, line in enumerate((text.as_py() or "").split("\n")):
-                plain = " ".join(line.lower().split())
+            digests, places = [], []
+            text, start = text.as_py() or "", 0
+            for at, end in enumerate(sentence_ends(text)):
+                plain = " ".join(text[start:end].lower().split())
                 if plain:
                     digests.append(blake2b(plain.encode(), digest_size=16).digest())
-                    owners.append(doc_id)
                     places.append(at)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(owners, pa.int64()), pa.array(places, pa.int32())],
-            ["digest", "doc_id", "line"])
+                start = end
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array([doc_id] * len(places), pa.int64()),
+                 pa.array(places, pa.int32())], ["high", "low", "doc_id", "at"])
 
 
 def cut_runs(text: str, repeats: list[int], min_words: int) -> tuple[str, list[dict]]:
-    """Cut runs of the line numbers ``repeats`` with enough words; empty lines don't end a run."""
+    """Cut runs of the sentence numbers ``repeats`` with enough words; blank lines don't end a run."""
     repeated, cuts = set(repeats), []
-    at = start = words = 0
-    for number, line in enumerate([*text.split("\n"), None]):
-        if line is not None and (number in repeated or words and not line.strip()):
-            words += len(line.split())
-            at += len(line) + 1
-            continue
-        if words >= min_words:
-            cuts.append({"start": start, "length": min(at, len(text)) - start})
-        if line is not None:
-            at += len(line) + 1
-        start, words = at, 0
+    start = begin = words = 0
+    for at, end in enumerate([*sentence_ends(text), None]):
+        own = 0 if end is None else len(text[begin:end].split())
+        if end is not None and (at in repeated or words and not own):
+            words += own
+        else:
+            if words >= min_words:
+                cuts.append({"start": start, "length": begin - start})
+            start, words = end, 0
+        begin = end
     kept, done = [], 0
     for cut in cuts:
         kept.append(text[done:cut["start"]])
@@ -81,9 +93,9 @@ def _cutter(min_words: int):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             cuts = [[] for _ in texts]
-            for row, lines in enumerate(batch.column("removed").to_pylist()):
-                if lines:
-                    texts[row], cuts[row] = cut_runs(texts[row], lines, min_words)
+            for row, repeats in enumerate(batch.column("removed").to_pylist()):
+                if repeats:
+                    texts[row], cuts[row] = cut_runs(texts[row], repeats, min_words)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
             fixed = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
             yield fixed.set_column(fixed.schema.get_field_index("removed"), "removed", pa.array(cuts, kind))

@@ -69,6 +69,14 @@ def test_repeated_passages_are_cut_once(documents):
     assert substring_dedup.remove_repeated_passages(documents([None]).limit(0)).count() == 0
 
 
+def test_passages_inside_lines_are_cut(documents):
+    passage = ". ".join(" ".join(WORDS[k:k + 15]) for k in (0, 15, 30, 45)) + "."
+    texts = [f"First text. {passage} It goes on.", f"Another text! {passage} Its own end.", f"{passage}\nNext line",
+             "First text. It goes on. " * 3]
+    rows = sorted(substring_dedup.remove_repeated_passages(documents(texts)).collect())
+    assert [r["text"] for r in rows] == [texts[0], "Another text! Its own end.", "Next line", texts[3]]
+
+
 def test_languages_are_told_apart(documents):
     rng = random.Random(1)
     speech = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kraz", "wub", "zwek", "qij"]}
