@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.functions.expressions import psi_flag
+from propensa.functions.expressions import nan_to_null, psi_flag
 from propensa.operators.ordered import (count_edges, edges_array, exact_quantiles,
                                         join_small, prefix_sums)
 
@@ -106,6 +106,36 @@ def bin_histogram(baseline: DataFrame, current: DataFrame, value: str,
         F.coalesce(F.col("_c_total"), F.lit(0)).alias("_c_total"))
 
 
+def feature_histogram(rows: DataFrame, features: Sequence[str], sets: dict[str, Column],
+                      reference: Column, n_bins: int = 10) -> DataFrame:
+    """Row counts of every feature's bins in each of the named ``sets`` of ``rows``.
+
+    Bins 1..n_bins are cut at the exact quantiles of the feature's values in
+    the rows where ``reference`` holds, bin i holding [edge(i-1), edge(i)) with
+    open outer edges; bin 0 counts missing values (null or NaN). Every bin of
+    every feature is returned: ``feature, bin`` and one count per set. The wide
+    rows are read once for the edges and once for the counts; what is shuffled
+    are distinct values and bin counts.
+    """
+    def value(name: str) -> Column:
+        return nan_to_null(F.col(name).cast("double"))
+
+    long = rows.where(reference).select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), value(f).alias("value")) for f in features])).alias("v")).select("v.*")
+    inner = [i / n_bins for i in range(1, n_bins)]
+    edges = edges_array(exact_quantiles(long, "value", inner, ["feature"]), ["feature"])
+    cuts = {r["feature"]: r["edges"] for r in edges.collect()}
+    bins = [F.struct(F.lit(f).alias("feature"), F.coalesce(1 + count_edges(
+                value(f), F.array(*map(F.lit, cuts.get(f, []))).cast("array<double>"), strict=False), F.lit(0)).alias("bin"))
+            for f in features]
+    marked = rows.select(*[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in sets.items()],
+                         F.explode(F.array(*bins)).alias("v"))
+    counts = marked.groupBy("v.feature", "v.bin").agg(*[F.count_if(F.col(name)).alias(name) for name in sets])
+    grid = rows.sparkSession.createDataFrame([(f, b) for f in features for b in range(n_bins + 1)],
+                                             "feature string, bin int")
+    return grid.join(counts, ["feature", "bin"], "left").fillna(0, list(sets))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])

@@ -9,12 +9,13 @@ row outside the monitored period; the current set is the period itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.expressions import nan_to_null
 from propensa.operators.latest import latest_scores, scored_rows
-from propensa.operators.metrics import (DECILE_QS, auc_by_group, bin_histogram,
+from propensa.operators.metrics import (DECILE_QS, auc_by_group, bin_histogram, feature_histogram,
                                         psi_from_histogram, recall_at, score_deciles)
 from propensa.operators.ordered import exact_quantiles, join_small
 from propensa.session import scratch_path
@@ -297,27 +298,18 @@ def feature_drift_psi(spark: SparkSession, base_dir: str,
                       period: float = HOLDOUT_PERIOD) -> DataFrame:
     """PSI of every f_ feature: held-out month against the modelling months."""
     cm = tables.customer_months(spark, base_dir)
-    feats = feature_columns_for_drift(cm)
-    long = cm.select(
-        F.col("p_codmes"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                     nan_to_null(F.col(f).cast("double")).alias("value"))
-                            for f in feats])).alias("_fv"))
-    long = long.select("p_codmes", "_fv.feature", "_fv.value").where(F.col("value").isNotNull())
-    long = long.persist()
-    baseline, current = _split(long, period)
-    hist = bin_histogram(baseline, current, "value", by=["feature"])
-    drift = psi_from_histogram(hist, by=["feature"])
-    names = spark.createDataFrame([(f,) for f in feats], "feature string")
-    counts = long.groupBy("feature").agg(
-        F.count_if(~F.col("p_codmes").eqNullSafe(F.lit(period))).alias("baseline_values"),
-        F.count_if(F.col("p_codmes") == F.lit(period)).alias("current_values"))
-    out = (names.join(counts, on="feature", how="left")
-                .join(drift.select("feature", "psi_score", "psi_flag"), on="feature", how="left"))
-    return out.select("feature",
-                      F.coalesce("baseline_values", F.lit(0)).alias("baseline_values"),
-                      F.coalesce("current_values", F.lit(0)).alias("current_values"),
-                      "psi_score", "psi_flag").orderBy("feature")
+    modelling = ~F.col("p_codmes").eqNullSafe(F.lit(period))
+    bins = feature_histogram(cm, feature_columns_for_drift(cm),
+                             {"baseline_rows": modelling, "current_rows": F.col("p_codmes") == F.lit(period)}, modelling)
+    totals = Window.partitionBy("feature")
+    hist = (bins.where("bin > 0")
+            .withColumn("_b_total", F.sum("baseline_rows").over(totals))
+            .withColumn("_c_total", F.sum("current_rows").over(totals))
+            .withColumn("baseline_share", F.try_divide("baseline_rows", F.nullif("_b_total", F.lit(0))))
+            .withColumn("current_share", F.try_divide("current_rows", F.nullif("_c_total", F.lit(0)))))
+    return (psi_from_histogram(hist, by=["feature"])
+            .select("feature", F.col("baseline_rows").alias("baseline_values"),
+                    F.col("current_rows").alias("current_values"), "psi_score", "psi_flag").orderBy("feature"))
 
 
 def score_coverage(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL) -> DataFrame:
@@ -409,3 +401,25 @@ def score_stability_by_customer(spark: SparkSession, base_dir: str, model: str =
     change = F.col("prob") - F.col("previous_prob")
     return pairs.select("p_codmes", "key_value", "previous_prob", "prob", change.alias("change"),
                         (F.abs(change) >= F.lit(jump)).alias("jumped"))
+
+
+def calibrated_scores(spark: SparkSession, base_dir: str, model: str = PRODUCTION_MODEL,
+                      period: float = HOLDOUT_PERIOD) -> DataFrame:
+    """The period's scores corrected to the response rates of all other periods.
+
+    The correction is the non-decreasing function of the score with the least
+    squared error over the baseline rows, on straight lines between the scores
+    seen there. It is fitted on distinct scores with their response rate, so
+    its size depends on the scores' precision, not on the number of rows. Null
+    without a baseline.
+    """
+    rows = scored(spark, base_dir, model).persist()
+    baseline, current = _split(rows, period)
+    current = current.select("p_codmes", "key_value", "prob")
+    response = F.coalesce((F.col("target") == 1).cast("double"), F.lit(0.0))
+    rates = baseline.groupBy("prob").agg(F.avg(response).alias("rate"), F.count(F.lit(1)).cast("double").alias("rows"))
+    if rates.isEmpty():
+        return current.withColumn("prob_calibrated", F.lit(None).cast("double"))
+    curve = IsotonicRegression(featuresCol="prob", labelCol="rate", weightCol="rows",
+                               predictionCol="prob_calibrated").fit(rates)
+    return curve.transform(current)
