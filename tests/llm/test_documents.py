@@ -77,6 +77,14 @@ def test_passages_inside_lines_are_cut(documents):
     assert [r["text"] for r in rows] == [texts[0], "Another text! Its own end.", "Next line", texts[3]]
 
 
+def test_passages_inside_sentences_are_cut_whole(documents):
+    passage = ". ".join(" ".join(WORDS[k:k + 18]) for k in (0, 18, 36))
+    texts = [f"Some start {passage} and an end. More.", f"Other words {passage} go on here. Last.", f"{passage}",
+             f"Unlike {' '.join(WORDS[10:50])}. {' '.join(WORDS[18:36])}. Nothing"]
+    rows = sorted(substring_dedup.remove_repeated_passages(documents(texts, line=texts)).collect())
+    assert [r["text"] for r in rows] == [texts[0], "Other words go on here. Last.", "", texts[3]]
+
+
 def test_languages_are_told_apart(documents):
     rng = random.Random(1)
     speech = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kraz", "wub", "zwek", "qij"]}
