@@ -4,8 +4,8 @@ Pages of one host share a template. Each page is reduced to its layout: the
 tree of distinct block element paths, named by tag, class and id. The host's
 most frequent layout is the reference, and simple tree matching aligns every
 other layout of the host with it. Aligned nodes whose text never changes belong
-to the template; the varying ones are slots. The region that holds most of the
-slots' text is the host's content region, which is then read from every page
+to the template; the varying ones are slots. The smallest region that holds all
+of the slots' text is the host's content region, which is then read from every page
 without its template nodes and without navigation, notices, adverts, forms and
 comments.
 """
@@ -199,16 +199,15 @@ def content_nodes(layout: str, slots: tuple[tuple[int, int, bool], ...]) -> froz
             weight[node] += chars
     for node in range(len(labels) - 1, 0, -1):
         weight[parents[node]] += weight[node]
-    region = 0
-    while True:
-        inner = [c for c in children[region] if labels[c].split(".")[0] not in _TEXT_BLOCKS]
-        heaviest = max(inner, key=lambda c: weight[c], default=None)
-        if heaviest is None or weight[heaviest] * 2 <= weight[region]:
-            break
-        region = heaviest
+    # The lowest node with all of the text; other pages can have more text anywhere in an article.
+    region: int | None = 0
+    while region is not None:
+        lowest, tag = region, labels[region].split(".")[0]
+        region = next((c for c in children[region] if tag not in ("main", "article") and weight[c] == weight[region] > 0
+                       and labels[c].split(".")[0] not in _TEXT_BLOCKS), None)
     inside = [False] * len(labels)
-    for node in range(region, len(labels)):
-        inside[node] = node == region or parents[node] >= 0 and inside[parents[node]]
+    for node in range(lowest, len(labels)):
+        inside[node] = node == lowest or parents[node] >= 0 and inside[parents[node]]
     return frozenset(n for n in range(len(labels)) if inside[n] and not aside[n] and n not in template)
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from propensa.llm.curve_search import hilbert_keys, nearest_neighbours
-from propensa.llm.html_wrapper import extract_main_text
+from propensa.llm.html_wrapper import Page, extract_main_text, main_text
 
 
 def test_hilbert_curve_visits_neighbours():
@@ -51,3 +51,14 @@ def test_articles_are_cut_out_of_their_template(spark):
     assert got == ["One\nfirst & bold text\nsecond", "Two\nthird", "Three\n" + ("fourth " * 3000).strip(), "Four\nfifth",
                    "", "", "plain < text", "cut off"]
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def alone(source):
+    return main_text(Page(source), None, ())
+
+
+def test_all_parts_of_an_article_are_kept():
+    assert alone("<article><h1>Title</h1><p>lead</p><div class=body><p>long long text</p></div></article>") == (
+        "Title\nlead\nlong long text")
+    assert alone("<nav>Home</nav><div><section><p>sixty sixty</p></section><section><p>forty</p></section></div>") == (
+        "sixty sixty\nforty")
