@@ -42,6 +42,8 @@ _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 _SCOPES = {"ul", "ol", "table", "dl", "select"}
 # Elements, and words in class and id names, that mark what isn't the article.
 _ASIDE_TAGS = {"head", "nav", "menu", "aside", "footer", "form", "fieldset", "select", "button", "dialog", "option", "label"}
+# Those that never wrap an article.
+_NEVER_AROUND = {"head", "nav", "menu", "aside", "footer", "select", "button", "option", "label"}
 _ASIDE_NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar cookie cookies consent gdpr notice alert popup "
@@ -169,20 +171,43 @@ def align(layout: str, reference: str) -> dict[int, int]:
     return pairs
 
 
-def _set_aside(labels: list[str], parents: list[int]) -> list[bool]:
-    """Whether each node lies in something that isn't the article."""
+def _set_aside(labels: list[str], parents: list[int], chars: dict[int, int]) -> list[bool]:
+    """Whether each node lies in something that isn't the article, given the characters of its varying text.
+
+    Wrappers of the article are judged by what is inside them: nodes around the
+    first main, article or h1 element, forms with most of the text and, on a page without
+    such elements, any node with most of the text.
+    """
+    weight = _weights(parents, chars)
+    around: set[int] = set()
+    for kind in ("main", "article", "h1"):
+        node = next((n for n, label in enumerate(labels) if weight[n] and label.split(".")[0] == kind
+                     and _ASIDE_NAMES.isdisjoint(label.split(".")[1:])), -1)
+        around.update(_path(parents, node))
+    marked = bool(around)
     aside = []
-    for label, parent in zip(labels, parents):
+    for node, (label, parent) in enumerate(zip(labels, parents)):
         tag, *names = label.split(".")
-        header = tag == "header" and not any(x.startswith(("article", "main")) for x in _above(labels, parents, parent))
-        aside.append(parent >= 0 and (aside[parent] or tag in _ASIDE_TAGS or header or tag not in ("html", "body", "main", "article")
-                                      and not _ASIDE_NAMES.isdisjoint(names)))
+        wraps = node in around or weight[node] * 2 > weight[0] and (tag == "form" or not marked)
+        header = tag == "header" and not any(labels[x].startswith(("article", "main")) for x in _path(parents, parent))
+        named = tag not in ("html", "body", "main", "article") and not _ASIDE_NAMES.isdisjoint(names)
+        aside.append(parent >= 0 and (aside[parent] or tag in _NEVER_AROUND
+                                      or not wraps and (tag in _ASIDE_TAGS or header or named)))
     return aside
 
 
-def _above(labels: list[str], parents: list[int], node: int) -> Iterator[str]:
+def _weights(parents: list[int], chars: dict[int, int]) -> list[int]:
+    """Characters in each node and everything below it."""
+    weight = [chars.get(node, 0) for node in range(len(parents))]
+    for node in range(len(parents) - 1, 0, -1):
+        weight[parents[node]] += weight[node]
+    return weight
+
+
+def _path(parents: list[int], node: int) -> Iterator[int]:
+    """A node and all nodes around it."""
     while node >= 0:
-        yield labels[node]
+        yield node
         node = parents[node]
 
 
@@ -190,15 +215,10 @@ def _above(labels: list[str], parents: list[int], node: int) -> Iterator[str]:
 def content_nodes(layout: str, slots: tuple[tuple[int, int, bool], ...]) -> frozenset[int]:
     """Nodes of a layout that hold main text, given (node, characters, whether it varies)."""
     labels, parents, children = _tree(layout)
-    aside = _set_aside(labels, parents)
+    aside = _set_aside(labels, parents, {n: c for n, c, varies in slots if varies} or {n: c for n, c, _ in slots})
     varying = any(varies and not aside[node] for node, _, varies in slots)
     template = {node for node, _, varies in slots if varying and not varies}
-    weight = [0] * len(labels)
-    for node, chars, varies in slots:
-        if not aside[node] and node not in template:
-            weight[node] += chars
-    for node in range(len(labels) - 1, 0, -1):
-        weight[parents[node]] += weight[node]
+    weight = _weights(parents, {n: c for n, c, _ in slots if not aside[n] and n not in template})
     # The lowest node with all of the text; other pages can have more text anywhere in an article.
     region: int | None = 0
     while region is not None:
@@ -214,20 +234,21 @@ def content_nodes(layout: str, slots: tuple[tuple[int, int, bool], ...]) -> froz
 def main_text(page: Page, reference: str | None, slots: tuple[tuple[int, int, bool], ...]) -> str:
     """The page's blocks in the host's content region, or in its own if it has no such region."""
     layout = page.layout
+    chars: dict[int, int] = {}
+    for node, text in page.blocks:
+        chars[node] = chars.get(node, 0) + len(text)
     if reference is not None:
         wanted, pairs = content_nodes(reference, slots), align(layout, reference)
         labels, parents, _ = _tree(layout)
-        aside = _set_aside(labels, parents)
+        fixed = {node for node, _, varies in slots if not varies}
+        aside = _set_aside(labels, parents, {n: c for n, c in chars.items() if pairs.get(n) not in fixed})
         inside: list[bool] = []
         for node, parent in enumerate(parents):
             # A node the reference lacks goes with the node around it.
-            inside.append(not aside[node] and (pairs[node] in wanted if node in pairs else parent >= 0 and inside[parent]))
+            inside.append(pairs[node] in wanted if node in pairs else parent >= 0 and inside[parent] and not aside[node])
         text = "\n".join(t for node, t in page.blocks if inside[node])
         if text:
             return text
-    chars: dict[int, int] = {}
-    for node, text in page.blocks:
-        chars[node] = chars.get(node, 0) + len(text)
     own = content_nodes(layout, tuple((n, c, True) for n, c in sorted(chars.items())))
     return "\n".join(t for node, t in page.blocks if node in own)
 

@@ -62,3 +62,9 @@ def test_all_parts_of_an_article_are_kept():
         "Title\nlead\nlong long text")
     assert alone("<nav>Home</nav><div><section><p>sixty sixty</p></section><section><p>forty</p></section></div>") == (
         "sixty sixty\nforty")
+
+
+def test_wrappers_of_an_article_are_not_set_aside():
+    assert alone("<form id=aspnetForm><nav>Home</nav><div><p>the text</p></div></form>") == "the text"
+    assert alone("<div class='content has-sidebar'><article><p>short</p></article><div class=sidebar>by the side</div></div>"
+                 "<div class=comments><p>a far longer comment on it</p></div>") == "short"
