@@ -74,7 +74,9 @@ class Page:
                 break
             at = found.end()
             tag = (found[2] or "").lower()
-            if tag in _RAW and not found[1]:
+            if tag in ("svg", "math") and found[3].endswith("/"):
+                text.append(" ")
+            elif tag in _RAW and not found[1]:
                 end = re.compile(f"</{re.escape(tag)}\\b[^>]*(?:>|$)", re.I).search(source, at)
                 at = end.end() if end else len(source)
                 text.append(" ")

@@ -68,3 +68,7 @@ def test_wrappers_of_an_article_are_not_set_aside():
     assert alone("<form id=aspnetForm><nav>Home</nav><div><p>the text</p></div></form>") == "the text"
     assert alone("<div class='content has-sidebar'><article><p>short</p></article><div class=sidebar>by the side</div></div>"
                  "<div class=comments><p>a far longer comment on it</p></div>") == "short"
+
+
+def test_closed_drawings_hide_no_text():
+    assert alone("<p>one <svg class='i' /> two</p><math/><p>three <svg><text>no</text></svg></p>") == "one two\nthree"
