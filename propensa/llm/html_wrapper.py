@@ -3,8 +3,8 @@
 Pages of one host share a template. Each page is reduced to its layout: the
 tree of distinct block element paths, named by tag, class and id. The host's
 most frequent layout is the reference, and simple tree matching aligns every
-other layout of the host with it. Aligned nodes whose text never changes belong
-to the template; the varying ones are slots. The smallest region that holds all
+other layout of the host with it. Aligned nodes whose text never changes on three
+different pages or more belong to the template (copies of a page count once); the varying ones are slots. The smallest region that holds all
 of the slots' text is the host's content region, which is then read from every page
 without its template nodes and without navigation, notices, adverts, forms and
 comments.
@@ -19,13 +19,11 @@ from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.session import checkpoint_dir
 
-# Pages of a host that must agree before unchanging text counts as template.
-TEMPLATE_PAGES = 3
 # Characters of wrappers that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_CHARS = 20_000_000
 
@@ -49,6 +47,8 @@ _ASIDE_NAMES = set(
     "breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar cookie cookies consent gdpr notice alert popup "
     "modal newsletter subscribe signup login share sharing social related recommended comment comments reply replies "
     "disqus respond pagination pager search widget".split())
+_MEASURE_NAMES = ("low", "high", "chars", "pages", "first", "last", "ones", "shared")
+_MEASURES = ", ".join(f"{name} long" for name in _MEASURE_NAMES)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -268,16 +268,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     sited = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host"))
     nodes = (sited.select("host", "html").mapInArrow(
-                 _layouts, "host string, layout string, node int, low long, high long, chars long, pages long")
+                 _layouts, f"host string, layout string, node int, {_MEASURES}")
              .groupBy("host", "layout", "node")
-             .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars"),
-                  F.sum("pages").alias("pages")).checkpoint())
+             .agg(*_merged()).checkpoint())
     references = (nodes.where("node = 0").groupBy("host")
-                  .agg(F.max(F.struct("pages", "layout"))["layout"].alias("reference")))
+                  .agg(F.max(F.struct(_three_pages(), "pages", "layout"))["layout"].alias("reference")))
     slots = (nodes.where("node > 0").join(references, "host").mapInArrow(
-                 _aligned, "host string, reference string, node int, low long, high long, chars long, pages long")
+                 _aligned, f"host string, reference string, node int, {_MEASURES}")
              .groupBy("host", "reference", "node")
-             .agg(F.sum("chars").alias("chars"), ((F.min("low") != F.max("high")) | (F.sum("pages") < TEMPLATE_PAGES)).alias("varies"))
+             .agg(*_merged()).withColumn("varies", (F.col("low") != F.col("high")) | ~_three_pages())
              .groupBy("host", "reference")
              .agg(F.array_sort(F.collect_list(F.struct("node", "chars", "varies"))).alias("slots")).checkpoint())
     size = slots.agg(F.sum(F.length("reference") + 20 * F.size("slots"))).first()[0] or 0
@@ -287,8 +286,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
+def _merged() -> list[Column]:
+    """The measures of several groups of pages as one."""
+    return [how(name).alias(name) for name, how in {
+        "low": F.min, "high": F.max, "chars": F.sum, "pages": F.sum, "first": F.min, "last": F.max,
+        "ones": F.bit_or, "shared": F.bit_and}.items()]
+
+
+def _three_pages() -> Column:
+    """Whether the pages have three different digests or more.
+
+    With two digests at most, the lowest and the highest alone give the bits
+    that any digest has and those that all have. A third one changes them
+    unless it agrees wherever these two do.
+    """
+    first, last = F.col("first"), F.col("last")
+    return (F.col("ones") != first.bitwiseOR(last)) | (F.col("shared") != first.bitwiseAND(last))
+
+
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, layout and node: the lowest and highest digest of its text, characters and pages."""
+    """Per host, layout and node: the lowest and highest digest of its text, characters, pages and digests of whole pages."""
     for batch in batches:
         found: dict[tuple[str, str, int], list[int]] = {}
         for host, source in zip(batch.column("host"), batch.column("html")):
@@ -296,15 +317,17 @@ def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts: dict[int, list[str]] = {0: []}
             for node, text in page.blocks:
                 texts.setdefault(node, []).append(text)
-            layout = page.layout
+            layout, whole = page.layout, _digest([text for _, text in page.blocks])
             for node, parts in texts.items():
-                digest = int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                entry = found.setdefault((host.as_py(), layout, node), [digest, digest, 0, 0])
+                digest = _digest(parts)
+                entry = found.setdefault((host.as_py(), layout, node), [digest, digest, 0, 0, whole, whole, whole, whole])
                 entry[0], entry[1] = min(entry[0], digest), max(entry[1], digest)
                 entry[2] += sum(map(len, parts))
                 entry[3] += 1
+                entry[4], entry[5] = min(entry[4], whole), max(entry[5], whole)
+                entry[6], entry[7] = entry[6] | whole, entry[7] & whole
         rows = [(*key, *value) for key, value in found.items()]
-        yield _table(rows, ["host", "layout", "node", "low", "high", "chars", "pages"])
+        yield _table(rows, ["host", "layout", "node", *_MEASURE_NAMES])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,12 +336,12 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             partner = align(row["layout"], row["reference"]).get(row["node"])
             if partner is not None:
-                rows.append((row["host"], row["reference"], partner, *(row[c] for c in ("low", "high", "chars", "pages"))))
-        yield _table(rows, ["host", "reference", "node", "low", "high", "chars", "pages"])
+                rows.append((row["host"], row["reference"], partner, *(row[c] for c in _MEASURE_NAMES)))
+        yield _table(rows, ["host", "reference", "node", *_MEASURE_NAMES])
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.string(), pa.int32(), *[pa.int64()] * 4]
+    kinds = [pa.string(), pa.string(), pa.int32(), *[pa.int64()] * len(_MEASURE_NAMES)]
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 

@@ -72,3 +72,12 @@ def test_wrappers_of_an_article_are_not_set_aside():
 
 def test_closed_drawings_hide_no_text():
     assert alone("<p>one <svg class='i' /> two</p><math/><p>three <svg><text>no</text></svg></p>") == "one two\nthree"
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    copied = page("One", "first", extra="<h2>Part</h2><ul><li>a point</ul>")
+    pages = [copied] * 5 + [page("Two", "second"), page("Three", "third")]
+    table = spark.createDataFrame([(k, f"http://site.example/?from={k}", p) for k, p in enumerate(pages)],
+                                  "page_id long, url string, html string")
+    got = [r["text"] for r in sorted(extract_main_text(table).collect())]
+    assert got == ["One\nfirst\nPart\na point"] * 5 + ["Two\nsecond", "Three\nthird"]
