@@ -4,9 +4,10 @@ The lexicon holds word beginnings that labelled toxic texts have far more often
 than others. Levenshtein automata of all its terms, intersected with the trie
 of the terms, become one deterministic table; every word of a text walks
 through it, so misspelled terms are met at the cost of a table look-up per
-letter. Each hit is then read in its context: hits inside quotation marks are
-counted apart from others, and hits with further hits in the window around them
-count once more. A logistic model weighs these counts.
+letter. A digit or symbol between two letters counts as a wrong letter, since it
+often masks one. Each hit is then read in its context: hits inside quotation
+marks are counted apart from others, and hits with further hits in the window
+around them count once more. A logistic model weighs these counts.
 """
 
 from __future__ import annotations
@@ -70,13 +71,12 @@ def compile_terms(terms: list[str]) -> TermAutomaton:
         for node, edits in state:
             if letter in children[node]:
                 after.add((children[node][letter], edits))
-            if edits == 0 and fuzzy[node] and node:
+            if edits == 0 and fuzzy[node]:
                 after.add((node, 1))
                 after.update((child, 1) for child in children[node].values() if fuzzy[child])
         return closed(after)
 
-    # The first letter has to be right, which keeps the automaton and false hits few.
-    start = frozenset({(0, 0)})
+    start = closed({(0, 0)})
     states = {frozenset(): 0, start: 1}
     queue, rows = [start], [np.zeros(len(letters) + 2, np.int32)]
     for state in queue:
@@ -101,6 +101,11 @@ def _letter_classes(letters: str) -> np.ndarray:
     return classes
 
 
+@lru_cache(1)
+def _spaces() -> np.ndarray:
+    return np.fromiter((chr(c).isspace() for c in range(0x110000)), bool, 0x110000)
+
+
 def count_hits(automaton: TermAutomaton, texts: list[str]) -> np.ndarray:
     """Per text: exact and misspelled hits outside quotation, the same inside, hits with company, words."""
     lowered = [t.lower() for t in texts]
@@ -111,6 +116,8 @@ def count_hits(automaton: TermAutomaton, texts: list[str]) -> np.ndarray:
     edges = np.cumsum([0, *(len(t) + 1 for t in lowered)])
     counts = np.zeros((len(texts), FEATURES))
     counts[:, 5] = np.diff(np.searchsorted(starts, edges))
+    masked = np.flatnonzero((classes[1:-1] == 0) & (classes[:-2] > 0) & (classes[2:] > 0)) + 1
+    classes[masked[~_spaces()[points[masked]]]] = 1
     alive, state = np.arange(len(starts)), np.ones(len(starts), np.int32)
     best = np.full(len(starts), 9, np.int8)
     for depth in range(LONGEST + 2):

@@ -146,15 +146,21 @@ def test_term_automaton_equals_edit_distance():
     terms = ["bandit", "banana", "scam"]
     automaton = toxicity.compile_terms(terms)
     words = {"".join(rng.choices("bandits", k=rng.randint(1, 8))) for _ in range(300)} | {
-        t[:k] + c + t[k + d:] for t in terms for k in range(1, 7) for c in ("", "x", "a") for d in (0, 1)}
+        t[:k] + c + t[k + d:] for t in terms for k in range(7) for c in ("", "x", "a") for d in (0, 1)}
     for word in sorted(words):
         counts = toxicity.count_hits(automaton, [word])[0]
-        near = [min(edits(word[:n], t) for n in range(len(word) + 1)) for t in terms if word[0] == t[0]]
-        best = min((d for d, t in zip(near, [t for t in terms if word[0] == t[0]])
-                    if d <= (len(t) >= toxicity.FUZZY_FROM)), default=9)
+        near = [min(edits(word[:n], t) for n in range(len(word) + 1)) for t in terms]
+        best = min((d for d, t in zip(near, terms) if d <= (len(t) >= toxicity.FUZZY_FROM)), default=9)
         assert [int(counts[0]), int(counts[1])] == [int(best == 0), int(best == 1)], word
 
 
+def test_masked_terms_are_met():
+    automaton = toxicity.compile_terms(["bandit"])
+    # Misspelled on purpose, made up for this test.
+    masked = ["b4ndit", "ban*it", "$andit", "andit", "a b-ndit", "ban dit", "b**dit"]
+    assert toxicity.count_hits(automaton, masked)[:, 1].tolist() == [1, 1, 1, 1, 1, 0, 0]
+
+
 def test_toxic_texts_score_higher(documents):
     # Made-up insults stand for toxic wording.
     rng = random.Random(5)
