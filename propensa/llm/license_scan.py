@@ -8,6 +8,8 @@ licence is reported where its whole sequence of identifiers occurs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ SENTENCES = {
                  "provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                    "or promote products derived from this software without specific prior written permission",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                  "following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                  "the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advert": "All advertising materials mentioning features or use of this software must display the following "
+                  "acknowledgement",
+    "bsd-warranty": "This software is provided by the copyright holders and contributors \"as is\" and any express or "
+                    "implied warranties, including, but not limited to, the implied warranties of merchantability and "
+                    "fitness for a particular purpose are disclaimed",
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
@@ -56,6 +67,9 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-header", "gpl3-grant"]),
     ("GPL-2.0-or-later", ["gpl-header", "gpl-grant", "gpl2-later"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-endorse"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-long"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
@@ -64,18 +78,38 @@ RULES = [
 ]
 
 
+# What follows the holder's name in sentences that have one; names such as "Example Inc." can also end a sentence.
+_AFTER_HOLDER = "nor the names of its contributors may be used|as is and any express or implied warranties"
+
+
 def _plain(text: Column) -> Column:
-    """Lower-case letters and digits, other characters as single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters and digits, other characters as single spaces, without the part that names a holder."""
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(plain, f"^.* (?=(?:{_AFTER_HOLDER}) )", "")
+
+
+def _passages(text: Column) -> Column:
+    """Passages end at . ! ? ; or : before white space or the end of the text, and at blank lines."""
+    return F.split(text, r"[.!?;:]+(?=\s|$)|\n\s*(?=\n|$)")
 
 
-def _sentences(text: Column) -> Column:
-    """Sentences end at . ! ? ; or : before white space or the end of the text, and at some line feeds.
+def _sentences(passage: Column) -> Column:
+    """What can be a sentence in a passage, with its last line, as an array of ``last, sentence``.
 
-    Lines of a wrapped licence text belong together, so a line feed only ends
-    a sentence before a capital letter or a blank line.
+    A line feed before a capital letter can end a sentence or just wrap it.
+    Each piece between such line feeds is looked up, and where the passage
+    holds a known sentence, so is every join of neighbouring pieces.
     """
-    return F.split(text, r"[.!?;:]+(?=\s|$)|\n\s*(?=\p{Lu}|\n|$)")
+    pieces = F.split(passage, r"\n\s*(?=\p{Lu})")
+    joined = F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " ")
+    endings = {" ".join(re.findall(r"\w+", s.lower())[-4:]) for s in SENTENCES.values()}
+    wrapped = (F.size(pieces) > 1) & joined.rlike("|".join(sorted(endings)))
+    most = max(len(s.split()) for s in SENTENCES.values())
+    joins = F.flatten(F.transform(F.sequence(F.lit(1), F.size(pieces)), lambda first: F.transform(
+        F.sequence(F.lit(1), F.least(F.size(pieces) - first + 1, F.lit(most))),
+        lambda n: F.struct((first + n - 1).alias("last"), F.array_join(F.slice(pieces, first, n), " ").alias("sentence")))))
+    return F.when(wrapped, joins).otherwise(
+        F.transform(pieces, lambda piece, k: F.struct((k + 1).alias("last"), piece.alias("sentence"))))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -89,10 +123,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = (spark.createDataFrame(list(SENTENCES.items()), "sentence_id string, sentence string")
              .select("sentence_id", _plain(F.col("sentence")).alias("plain")))
-    said = (docs.select("doc_id", F.posexplode(_sentences(F.col("text"))).alias("at", "sentence"))
-            .select("doc_id", "at", _plain(F.col("sentence")).alias("plain"))
+    said = (docs.select("doc_id", F.posexplode(_passages(F.col("text"))).alias("at", "passage"))
+            .select("doc_id", "at", F.explode(_sentences(F.col("passage"))).alias("found"))
+            .select("doc_id", "at", "found.last", _plain(F.col("found.sentence")).alias("plain"))
             .join(F.broadcast(known), "plain")
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "sentence_id"))).alias("found"))
+            # Joins that begin before the holder's name give the same sentence again.
+            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "last", "sentence_id"))).alias("found"))
             .select("doc_id", F.transform("found", lambda s: s["sentence_id"]).alias("sentences")))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     met = [F.when(sequence.contains(f" {' '.join(ids)} "), F.lit(license)) for license, ids in RULES]

@@ -132,6 +132,22 @@ def test_licenses_need_their_whole_sequence(documents):
     assert [r["licenses"] for r in rows] == [["CC-BY-NC-4.0"], ["MIT"], [], [], [], ["Apache-2.0", "MIT"]]
 
 
+def test_wrapped_and_named_licenses_are_found(documents):
+    said = license_scan.SENTENCES
+    wrapped = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU\n"
+               "General Public License as published by the Free\nSoftware Foundation, either version 3 of the License, or\n"
+               "(at your option) any later version.")
+    terms = f"{said['bsd-grant']}:\n\n1. {said['bsd-source']}.\n2. {said['bsd-binary']}.\n"
+    end = said["bsd-endorse"].partition(" nor ")[2]
+    warranty = said["bsd-warranty"].upper().replace(" AND ", "\nAND ").replace("COPYRIGHT HOLDERS", "EXAMPLE INC.")
+    texts = [wrapped, f"{terms}3. Neither the name of Example Inc. nor {end}.\n\n{warranty}.", f"{terms}\n{warranty}.",
+             f"{terms}3. Neither the name of the\nExample Society nor {end}.",
+             f"A Title\nReleased under the MIT License\nLicensed under CC BY 4.0\nMore"]
+    rows = sorted(license_scan.scan_licenses(documents(texts)).collect())
+    assert [r["licenses"] for r in rows] == [["GPL-3.0-or-later"], ["BSD-3-Clause"], ["BSD-2-Clause"], ["BSD-3-Clause"],
+                                             ["CC-BY-4.0", "MIT"]]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
