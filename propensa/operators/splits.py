@@ -26,7 +26,8 @@ _SORTABLE = (T.NumericType, T.StringType, T.BooleanType, T.TimestampType, T.Date
              T.TimestampNTZType, T.BinaryType)
 
 
-def _value_columns(df: DataFrame) -> list[str]:
+def value_columns(df: DataFrame) -> list[str]:
+    """Columns whose values can be hashed and ordered."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _SORTABLE)]
 
 
@@ -49,7 +50,7 @@ def split_by_cuts(df: DataFrame, seed: int, cuts: Callable[[dict], dict],
     starts. A row at rank r within its stratum gets part = number of cuts <= r.
     """
     cols = list(df.columns)
-    hash_cols = list(hash_cols) if hash_cols is not None else _value_columns(df)
+    hash_cols = list(hash_cols) if hash_cols is not None else value_columns(df)
     s = F.col(strata) if strata else F.lit(0)
     hashed = df.withColumn("_s", s).withColumn("_h", row_hash(seed, hash_cols))
 
@@ -104,7 +105,7 @@ def split_by_cuts(df: DataFrame, seed: int, cuts: Callable[[dict], dict],
 
     # Boundary rows: distinct rows with counts, ranked by their values.
     edge_rows = hashed.where(boundary)
-    vcols = _value_columns(df)
+    vcols = value_columns(df)
     other = [c for c in cols if c not in vcols]
     if other:
         raise ValueError(f"split input has columns that cannot be ordered: {other}")

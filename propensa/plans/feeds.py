@@ -4,8 +4,8 @@
   model and merged into a current-scores table.
 * The customer table is reduced to one current row per period and customer.
 
-Both commit a new table version atomically (see ``sources.snapshots``), so
-readers never see a partially written table.
+Both commit a new table version atomically, so readers never see a partially
+written table. Merging scores rewrites only the periods that were delivered.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.functions.expressions import nan_to_null
 from propensa.operators.latest import SCORE_KEYS, latest_per_key, latest_scores
 from propensa.session import scratch_path
-from propensa.sources import snapshots, tables
+from propensa.sources import period_table, snapshots, tables
 
 SCORE_COLUMNS = [*SCORE_KEYS, "score_id", "prob", "scored_at"]
 
@@ -28,13 +28,13 @@ def merge_current_scores(spark: SparkSession, feed: DataFrame, table_root: str)
     deliveries changes nothing.
     """
     incoming = feed.select(*SCORE_KEYS, "score_id", nan_to_null("prob").alias("prob"), "scored_at")
-    current = snapshots.read_current(spark, table_root)
-    if current is not None:
-        incoming = incoming.unionByName(current.select(*SCORE_COLUMNS))
-    merged = latest_per_key(incoming, SCORE_KEYS, ["scored_at", "score_id"],
-                            ["score_id", "prob", "scored_at"])
-    path = snapshots.write_version(merged.select(*SCORE_COLUMNS), table_root)
-    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+
+    def latest(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.unionByName(stored), SCORE_KEYS, ["scored_at", "score_id"],
+                              ["score_id", "prob", "scored_at"]).select(*SCORE_COLUMNS)
+
+    period_table.update(incoming.select(*SCORE_COLUMNS), table_root, latest)
+    return period_table.read(spark, table_root)
 
 
 def score_feed_latest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def _is_float(dt) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
 
 
-def _missing(field: T.StructField) -> F.Column:
+def missing(field: T.StructField) -> F.Column:
     c = F.col(field.name)
     return (c.isNull() | F.isnan(c)) if _is_float(field.dataType) else c.isNull()
 
@@ -55,7 +55,7 @@ def profile_nulls(df: DataFrame, threshold: float = NULL_THRESHOLD_PCT) -> DataF
     """
     fields = df.schema.fields
     agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_if(_missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
+                 *[F.count_if(missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
     stacked = agg.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
                  (F.col(f"_m{i}").cast("double") / F.col("_rows") * F.lit(100.0)).alias("null_pct"))
@@ -77,7 +77,7 @@ def null_profile_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = df.schema.fields
     agg = df.groupBy("p_codmes").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(_missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
+        *[F.count_if(missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
     long = agg.select("p_codmes", "rows", F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
                  (F.col(f"_m{i}").cast("double") / F.col("rows") * F.lit(100.0)).alias("null_pct"))

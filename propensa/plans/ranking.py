@@ -45,9 +45,13 @@ def score_rows(customers: DataFrame, scores: DataFrame, model: str = PRODUCTION_
     Adds ``prob``, ``prob_frescura``, cleaned ``prob_value`` (rounded, missing
     as 1e-6), cleaned ``monto`` (rounded, NaN as null) and ``puntuacion_tlv``.
     """
-    with_prob = attach_scores(customers, scores, model)
-    cleaned = with_prob.select(
-        *[c for c in with_prob.columns if c not in ("prob_value", "monto")],
+    return value_scores(attach_scores(customers, scores, model))
+
+
+def value_scores(scored: DataFrame) -> DataFrame:
+    """Clean the value multiplier and the amount of rows with a ``prob`` and add their lifetime-value score."""
+    cleaned = scored.select(
+        *[c for c in scored.columns if c not in ("prob_value", "monto")],
         value_multiplier("prob_value").alias("prob_value"),
         clean_measure("monto").alias("monto"),
         freshness_weight("grp_campecs06m").alias("prob_frescura"))

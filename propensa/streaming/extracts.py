@@ -6,10 +6,11 @@ the log with their own header, which may have arrived in an earlier batch;
 lines of a file whose header has not arrived yet wait in the log. Parsed
 rows compete with the current winners per (period, customer) - the latest
 ``landed_at``, then larger file name, then larger line number - and the
-changed winners are upserted into the customer table copy. Malformed lines
-of touched files replace that file's quarantine rows. Every table write is
-a new committed version numbered by batch id, so a replayed batch changes
-nothing and the result does not depend on how the stream was cut.
+winners are upserted into the customer table copy; both tables rewrite only
+the periods a batch touches. Malformed lines of touched files replace that
+file's quarantine rows. Every table remembers the batches it holds, so a
+replayed batch changes nothing and the result does not depend on how the
+stream was cut.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propensa.operators.latest import latest_per_key
 from propensa.plans.ingest import KEYS, OUTPUT_COLUMNS, quarantine, upsert_customers
-from propensa.sources import extracts, snapshots
+from propensa.sources import extracts, period_table, snapshots
 
 LINE_SCHEMA = "file_name string, line_no long, line string, landed_at timestamp"
 RANK = ["landed_at", "file_name", "line_no"]
@@ -32,35 +33,35 @@ def start_extract_ingest(lines: DataFrame, initial_customers: DataFrame, root: s
     log_root, winners_root = f"{root}/landed", f"{root}/winners"
     target_root, quarantine_root = f"{root}/customer_months", f"{root}/quarantine"
 
+    def best(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        pool = stored.unionByName(rows)
+        return latest_per_key(pool, KEYS, RANK, [c for c in pool.columns if c not in KEYS]).select(*pool.columns)
+
     def apply(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        if snapshots.has_version(spark, winners_root, batch_id):
-            return
         if not snapshots.has_version(spark, log_root, batch_id):
             # Partitioned by file, so re-parsing touched files reads only their lines.
             snapshots.write_version(batch.select("file_name", "line_no", "line", "landed_at"),
                                     log_root, partition_by=["file_name"], version=batch_id)
-        touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-        landed = snapshots.read_all(spark, log_root, LINE_SCHEMA) \
-            .where(F.col("file_name").isin(touched)).dropDuplicates(["file_name", "line_no"])
+        touched = batch.select("file_name").distinct()
+        log = snapshots.read_all(spark, log_root, LINE_SCHEMA)
+        if log is None:
+            return
+        landed = log.join(touched, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
         parsed = extracts.parse_lines(landed).persist()
 
-        bad = quarantine(parsed)
-        old_bad = snapshots.read_current(spark, quarantine_root)
-        if old_bad is not None:
-            bad = old_bad.where(~F.col("file_name").isin(touched)).unionByName(bad)
-        snapshots.write_version(bad, quarantine_root, version=batch_id)
+        if not snapshots.has_version(spark, quarantine_root, batch_id):
+            bad, old_bad = quarantine(parsed), snapshots.read_current(spark, quarantine_root)
+            if old_bad is not None:
+                bad = old_bad.join(touched, "file_name", "left_anti").select(*bad.columns).unionByName(bad)
+            snapshots.write_version(bad, quarantine_root, version=batch_id)
 
         good = parsed.where(F.col("reason").isNull()).withColumn("fec_carga", F.col("landed_at")) \
             .select(*OUTPUT_COLUMNS, "file_name", "line_no", "landed_at")
-        previous = snapshots.read_current(spark, winners_root)
-        pool = good if previous is None else previous.unionByName(good)
-        winners = latest_per_key(pool, KEYS, RANK,
-                                 [c for c in pool.columns if c not in KEYS]).persist()
-        changed = winners if previous is None else winners.join(
-            previous.select(*KEYS, *RANK), [*KEYS, *RANK], "left_anti")
-        upsert_customers(spark, changed.select(*OUTPUT_COLUMNS), target_root, initial_customers)
-        snapshots.write_version(winners.select(*pool.columns), winners_root, version=batch_id)
+        period_table.update(good, winners_root, best, batch=("extracts", batch_id))
+        # Current rows of the keys seen in this batch; repeating the upsert changes nothing.
+        winners = period_table.read(spark, winners_root).join(good.select(*KEYS), KEYS, "left_semi")
+        upsert_customers(winners.select(*OUTPUT_COLUMNS), target_root, initial_customers, ("extracts", batch_id))
         parsed.unpersist()
 
     writer = (lines.writeStream.outputMode("append")
@@ -72,5 +73,5 @@ def start_extract_ingest(lines: DataFrame, initial_customers: DataFrame, root: s
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame | None:
     """The ingested rows: one current row per period and customer."""
-    df = snapshots.read_current(spark, f"{root}/winners")
+    df = period_table.read(spark, f"{root}/winners")
     return None if df is None else df.select(*OUTPUT_COLUMNS)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from propensa.plans import corrections, features, ingest, monitoring, preparation, ranking
-from propensa.sources import tables
+from propensa.sources import period_table, tables
 
 MONTH = 201912.0
 SCALES = ["sf0.001", "odd"]
@@ -82,7 +82,7 @@ def test_corrected_ranking_equals_ranking_the_upserted_table(spark, data_root, s
     base = f"{data_root}/{scale}"
     landed = ingest.monthly_extract_ingest(spark, base, target_root=f"{scratch}/table").toPandas()
     upserted = f"{scratch}/upserted"
-    ingest.snapshots.read_current(spark, f"{scratch}/table").write.parquet(f"{upserted}/customer_months.parquet")
+    period_table.read(spark, f"{scratch}/table").write.parquet(f"{upserted}/customer_months.parquet")
     tables.model_scores(spark, base).write.parquet(f"{upserted}/model_scores.parquet")
 
     def places(folder):

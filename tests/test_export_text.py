@@ -10,6 +10,13 @@ def test_white_space_survives_the_export(spark, scratch):
     assert sorted(map(tuple, sinks.read_delimited(spark, path, schema, sep="|").collect())) == rows
 
 
+def test_line_breaks_survive_the_export(spark, scratch):
+    rows = [(1, "two\nlines", "x"), (2, 'a "quoted\n\nbreak"|', "y"), (3, "\r\n", "z"), (4, "plain", "w")]
+    schema = "k int, a string, b string"
+    path = sinks.write_delimited(spark.createDataFrame(rows, schema), f"{scratch}/out", sep="|")
+    assert sorted(map(tuple, sinks.read_delimited(spark, path, schema, sep="|").collect())) == rows
+
+
 def test_replica_export_keeps_the_source_groups(spark, sf001, scratch):
     from propensa.plans import ranking
     from propensa.sources import tables

@@ -133,8 +133,8 @@ def test_ingest_rows_and_upsert(spark, base, scratch):
                                          quarantine_root=f"{scratch}/q")
     assert rows.count() == rows.select("p_codmes", "key_value").distinct().count()
     assert rows.where("p_codmes is null or key_value is null").count() == 0
-    from propensa.sources import snapshots
-    merged = snapshots.read_current(spark, f"{scratch}/cm")
+    from propensa.sources import period_table, snapshots
+    merged = period_table.read(spark, f"{scratch}/cm")
     joined = merged.join(rows.select("p_codmes", "key_value", F.col("fec_carga").alias("_f")),
                          ["p_codmes", "key_value"])
     assert joined.where(F.col("fec_carga") != F.col("_f")).count() == 0
@@ -143,7 +143,7 @@ def test_ingest_rows_and_upsert(spark, base, scratch):
     # A rerun replaces the same keys again: no rows lost or repeated.
     ingest.monthly_extract_ingest(spark, base, target_root=f"{scratch}/cm",
                                   quarantine_root=f"{scratch}/q")
-    again = snapshots.read_current(spark, f"{scratch}/cm")
+    again = period_table.read(spark, f"{scratch}/cm")
     assert again.count() == merged.count()
 
 
