@@ -18,6 +18,7 @@ from propensa.llm.html_wrapper import extract_main_text
 from propensa.llm.language_id import predict_language, train_languages
 from propensa.llm.license_scan import scan_licenses
 from propensa.llm.minhash_dedup import minhash_components
+from propensa.llm.quality import score_quality, train_quality
 from propensa.llm.source_mixing import mix_sources
 from propensa.llm.substring_dedup import remove_repeated_passages
 from propensa.llm.token_counts import count_tokens
@@ -86,3 +87,11 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labelled ones."""
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_quality(docs, read_table(spark, base_dir, "labels").where(~kept_back).select("doc_id", "quality"))
+    return score_quality(docs, model).select("doc_id", kept_back.alias("held_out"), "score", "predicted")
