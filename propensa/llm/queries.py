@@ -21,6 +21,7 @@ from propensa.llm.minhash_dedup import minhash_components
 from propensa.llm.quality import score_quality, train_quality
 from propensa.llm.source_mixing import mix_sources
 from propensa.llm.substring_dedup import remove_repeated_passages
+from propensa.llm.token_alignment import align_tokenizers
 from propensa.llm.token_counts import count_tokens
 from propensa.llm.toxicity import score_toxicity, train_toxicity
 from propensa.sources.tables import read_table
@@ -95,3 +96,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     model = train_quality(docs, read_table(spark, base_dir, "labels").where(~kept_back).select("doc_id", "quality"))
     return score_quality(docs, model).select("doc_id", kept_back.alias("held_out"), "score", "predicted")
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document's tokens line up between a byte-level and a SentencePiece vocabulary."""
+    folder = os.environ["TOKENIZER_DIR"]
+    per_document, _ = align_tokenizers(read_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                       os.path.join(folder, "piece_bpe_32k.model"))
+    return per_document
