@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.llm.conversation_trie import digest_turns, prefix_trie, share_openings
 from propensa.llm.curve_search import nearest_neighbours
 from propensa.llm.decontamination import find_benchmark_items
 from propensa.llm.html_wrapper import extract_main_text
@@ -104,3 +105,16 @@ def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     per_document, _ = align_tokenizers(read_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                        os.path.join(folder, "piece_bpe_32k.model"))
     return per_document
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, after neighbouring ones got common openings.
+
+    Conversations as stored rarely begin alike. Each takes up to eight first
+    turns from the first conversation of its group of five, as if they had been
+    sampled from the same prompts.
+    """
+    conv_id = F.col("conv_id")
+    turns, conversations = share_openings(digest_turns(read_table(spark, base_dir, "conversations")),
+                                          opening=F.crc32(conv_id.cast("string")) % 9, source=conv_id - conv_id % 5)
+    return prefix_trie(turns, conversations)
