@@ -14,24 +14,25 @@ and read again to count the corpus and to look the counts up.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from propensa.operators.ordered import join_small
 from propensa.session import scratch_path
 
 SPACE = "▁"
+# How byte-level vocabularies split a text before they merge.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts encoded together; the memory of a task follows from these and the longest text.
 TOGETHER = 32
 
@@ -46,59 +47,69 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def common_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+def common_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """For every end that both sides have, in order, how many tokens of A and of B lie before it."""
-    index_a = {end: k for k, end in enumerate(ends_a, 1)}
-    index_b = {end: k for k, end in enumerate(ends_b, 1)}
-    return [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
+    # A text's ends are offsets into it, so an array over its bytes serves as the dictionary from end to index.
+    index_a = np.zeros(max(ends_a[-1], ends_b[-1]) + 1 if len(ends_a) and len(ends_b) else 1, np.int64)
+    index_a[ends_a] = np.arange(1, len(ends_a) + 1)
+    common = np.flatnonzero(index_a[ends_b]) if len(ends_a) else np.zeros(0, np.int64)
+    return np.column_stack([index_a[ends_b[common]], common + 1])
 
 
 class Aligner:
     """Encodes texts with both vocabularies and cuts the ids into groups."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
+        with open(path_a, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         letters = byte_letters()
-        self.bytes_a = {k: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-                        for token, k in self.a.get_vocab().items()}
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
+        ranks = {bytes(letters[c] for c in token): k for token, k in model["vocab"].items()}
+        # The same merges in the same order, in a faster encoder.
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        size = self.b.get_piece_size()
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self.bytes_a[k] = token
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace(SPACE, " ").encode()
-                        for k, p in enumerate(map(self.b.id_to_piece, range(size)))]
-        if not all(self.bytes_a.values()) or not all(self.bytes_b):
+                        for k, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        if not all(self.bytes_a) or not all(self.bytes_b):
             raise ValueError("a vocabulary holds a token without bytes; its end can't be told from its neighbour's")
-
-    def align(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]]]:
-        """Each text's ids on both sides and its groups; three empty lists where a side changes the text."""
-        full = [" " + t if t else "" for t in texts]
-        coded_a = self.a.encode_batch_fast(full, add_special_tokens=False)
-        coded_b = self.b.encode([t or "" for t in texts], num_threads=1)
-        for text, one, b in zip(full, coded_a, coded_b):
-            a = one.ids
-            parts_a, parts_b = [self.bytes_a[k] for k in a], [self.bytes_b[k] for k in b]
-            data = text.encode()
-            if not data or b"".join(parts_a) != data or b"".join(parts_b) != data:
-                yield [], [], []
-            else:
-                yield a, b, common_groups(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-
-
-def groups_digest(a: list[int], b: list[int], groups: list[tuple[int, int]]) -> str:
-    """SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``; empty without groups."""
-    if not groups:
-        return ""
-    text_a, text_b = list(map(str, a)), list(map(str, b))
-    parts, i, j = [], 0, 0
-    for k, m in groups:
-        parts.append(",".join(text_a[i:k]) + "|" + ",".join(text_b[j:m]))
-        i, j = k, m
-    return sha256(";".join(parts).encode()).hexdigest()
+        self.lengths = [np.array(list(map(len, table)), np.int64) for table in (self.bytes_a, self.bytes_b)]
+        # An id as text: within its group, and as the last one of its side.
+        size_a, size_b = len(self.bytes_a), len(self.bytes_b)
+        self.names = [f"{k}," for k in range(size_a)] + [f"{k}|" for k in range(size_a)] \
+            + [f"{k}," for k in range(size_b)] + [f"{k};" for k in range(size_b)]
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's ids on both sides and its groups; all empty where a side changes the text."""
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
+            data = f" {text}".encode() if text else b""
+            a = self.a.encode_ordinary(f" {text}") if text else []
+            if (not data or b"".join(map(self.bytes_a.__getitem__, a)) != data
+                    or b"".join(map(self.bytes_b.__getitem__, b)) != data):
+                a = b = []
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            yield a, b, common_groups(self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum())
+
+    def digest(self, a: np.ndarray, b: np.ndarray, groups: np.ndarray) -> str:
+        """SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``; empty without groups."""
+        if not len(groups):
+            return ""
+        sizes_a, sizes_b = np.diff(groups, axis=0, prepend=0).T
+        a, b = a.copy(), b + 2 * len(self.bytes_a)
+        a[groups[:, 0] - 1] += len(self.bytes_a)
+        b[groups[:, 1] - 1] += len(self.bytes_b)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(groups[:, 1] - sizes_b, sizes_a)] = a
+        order[np.arange(len(b)) + np.repeat(groups[:, 0], sizes_b)] = b
+        return sha256("".join(map(self.names.__getitem__, order.tolist()))[:-1].encode()).hexdigest()
 
 
 @lru_cache(1)
 def _aligner(file_a: str, file_b: str) -> Aligner:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(SparkFiles.get(file_a), SparkFiles.get(file_b))
 
 
@@ -132,10 +143,9 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> tuple[DataFra
                 counts, digests, pairs, times = [], [], [], []
                 for a, b, groups in aligner.align(part.column("text").to_pylist()):
                     counts.append((len(a), len(b), len(groups), len(groups)))
-                    digests.append(groups_digest(a, b, groups))
-                    ends = np.array(groups, np.int64).reshape(-1, 2) - 1
-                    pair, n = np.unique((np.array(a, np.int64)[ends[:, 0]] << 32) | np.array(b, np.int64)[ends[:, 1]],
-                                        return_counts=True)
+                    digests.append(aligner.digest(a, b, groups))
+                    ends = groups - 1
+                    pair, n = np.unique((a[ends[:, 0]] << 32) | b[ends[:, 1]], return_counts=True)
                     pairs.append(pair)
                     times.append(n)
                 yield pa.RecordBatch.from_arrays(

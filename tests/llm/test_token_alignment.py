@@ -6,6 +6,8 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+from tokenizers import Tokenizer
+
 from propensa.llm.token_alignment import Aligner, align_tokenizers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -17,9 +19,11 @@ TEXTS = ["The quick brown fox.", "The quick brown fox.", "", None, "naïve café
 
 def plain(texts):
     aligner, docs, links = Aligner(*PATHS), [], Counter()
+    side_a = Tokenizer.from_file(PATHS[0])
+    side_a.encode_special_tokens = True
     for text in texts:
         data = (" " + text).encode() if text else b""
-        a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = side_a.encode(" " + text, add_special_tokens=False).ids if text else []
         b = aligner.b.encode(text) if text else []
         ranges = []
         for ids, table in ((a, aligner.bytes_a), (b, aligner.bytes_b)):
