@@ -2,12 +2,12 @@
 
 Where a document shares a word shingle with an item, a window as long as the
 item is laid so that the two line up; anywhere else the similarity is zero.
-Each window gets a 64-bit SimHash of its weighted shingles. Four 16-bit blocks
+Each window gets a 64-bit SimHash of its shingles. Four 16-bit blocks
 index the items' fingerprints: two fingerprints within the radius agree up to
 a quarter of it in one block at least, so looking up every block value that
 close finds all of them. Items found this way are verified by the exact share
-of their shingle weight that the window holds. Shingles weigh more, the fewer
-items have them.
+of their shingle weight that the window holds. Shingles weigh more, the fewer items of
+the whole benchmark have them, also where it is searched for in parts.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ _MASKS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1)
 
 
 class ItemIndex:
-    """Fingerprints and weighted shingles of benchmark items."""
+    """Fingerprints and weighted shingles of benchmark items.
 
-    def __init__(self, items: list[tuple[int, str]], width: int):
+    ``spread`` tells how many of the benchmark's ``count`` items have a shingle:
+    the shingles of these items in order, and their numbers of items.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], width: int, spread: tuple[np.ndarray, np.ndarray], count: int):
         self.width = width
         column = pa.array([text for _, text in items], pa.string())
         self.ids, self.lengths, shingles = [], [], []
@@ -47,17 +51,15 @@ class ItemIndex:
                     self.ids.append(items[block.first + k][0])
                     self.lengths.append(len(own))
                     shingles.append(window_hashes(own, width))
-        every = np.concatenate([np.unique(s) for s in shingles]) if shingles else np.zeros(0, np.uint64)
-        self.known, spread = np.unique(every, return_counts=True)
-        self.weights = np.log1p(len(self.ids) / spread)
-        self.unknown_weight = math.log1p(len(self.ids))
+        self.known = spread[0]
+        self.weights = np.log1p(count / spread[1])
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known & np.uint64((1 << _FILTER_BITS) - 1)] = True
         self.sets = [np.searchsorted(self.known, np.unique(s)) for s in shingles]
         self.totals = np.array([self.weights[s].sum() for s in self.sets])
-        # For each known shingle: the lengths of its items and its places in them.
-        spots = sorted({(int(np.searchsorted(self.known, h)), len(s) + width - 1, at)
-                        for s in shingles for at, h in enumerate(s)})
+        # For each known shingle: its items and its places in them.
+        spots = sorted({(int(np.searchsorted(self.known, h)), item, at)
+                        for item, s in enumerate(shingles) for at, h in enumerate(s)})
         self.spots = np.array(spots, np.int64).reshape(-1, 3)
         self.first_spot = np.searchsorted(self.spots[:, 0], np.arange(len(self.known) + 1))
         prints = [self.fingerprint(s) for s in shingles]
@@ -81,12 +83,8 @@ class ItemIndex:
         return found
 
     def fingerprint(self, shingles: np.ndarray) -> int:
-        distinct = np.unique(shingles)
-        at = self.places(distinct)
-        weight = np.where(at >= 0, self.weights[at], self.unknown_weight)
-        bits = np.unpackbits(mix(distinct).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        up = weight @ bits * 2 > weight.sum()
-        return int(np.packbits(up, bitorder="little").view(np.uint64)[0])
+        bits = np.unpackbits(mix(np.unique(shingles)).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        return int(np.packbits(2 * bits.sum(0) > len(bits), bitorder="little").view(np.uint64)[0])
 
     def near(self, fingerprint: int) -> set[int]:
         """All items whose fingerprint is within the radius."""
@@ -100,15 +98,15 @@ class ItemIndex:
     def matches(self, shingles: np.ndarray, similarity: float) -> dict[int, tuple[int, int, float]]:
         """Per item found in a text: first word, number of words and similarity of the best window."""
         at = self.places(shingles)
-        windows = set()
+        windows: dict[tuple[int, int], set[int]] = {}
         for place in np.flatnonzero(at >= 0).tolist():
-            for _, length, offset in self.spots[self.first_spot[at[place]]:self.first_spot[at[place] + 1]].tolist():
-                windows.add((max(0, place - offset), length))
+            for _, item, offset in self.spots[self.first_spot[at[place]]:self.first_spot[at[place] + 1]].tolist():
+                windows.setdefault((max(0, place - offset), self.lengths[item]), set()).add(item)
         best: dict[int, tuple[int, int, float]] = {}
-        for start, length in sorted(windows):
+        for (start, length), aligned in sorted(windows.items()):
             inside = shingles[start:start + length - self.width + 1]
             own = np.unique(at[start:start + len(inside)])
-            for item in self.near(self.fingerprint(inside)):
+            for item in self.near(self.fingerprint(inside)) & aligned:
                 both = np.intersect1d(own, self.sets[item], assume_unique=True)
                 share = float(self.weights[both].sum() / self.totals[item])
                 if share >= similarity - 1e-12 and share > best.get(self.ids[item], (0, 0, 0.0))[2]:
@@ -134,13 +132,35 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(chars / PART_CHARS))
     found = docs.select("doc_id", "text", F.array().cast(kind).alias("matches"))
+    shingles = items.mapInArrow(_shingles(width), "shingle long, first int")
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    count = shingles.agg(F.sum("first")).first()[0] or 0
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id").collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([(r[0], r[1]) for r in rows], width))
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        table = own.mapInArrow(_shingles(width), "shingle long, first int").select("shingle").distinct().join(spread, "shingle").toArrow()
+        known = table["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        rows = [(r[0], r[1]) for r in own.orderBy("item_id").collect()]
+        index = docs.sparkSession.sparkContext.broadcast(
+            ItemIndex(rows, width, (known[order], table["n"].to_numpy()[order]), count))
         found = found.mapInArrow(_search(index, similarity), found.schema)
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
+def _shingles(width: int):
+    """Every item's distinct shingles; ``first`` is 1 for one of them, so that its sum counts the items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                begin, end, first = block.words()
+                words = block.word_hashes(begin, end)
+                for a, b in zip(first[:-1], first[1:]):
+                    own = np.unique(window_hashes(words[a:b], width))
+                    yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array((np.arange(len(own)) == 0).astype(np.int32))],
+                                                     ["shingle", "first"])
+    return run
+
+
 def _search(shared, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value

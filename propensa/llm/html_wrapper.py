@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -47,9 +48,15 @@ _ASIDE_NAMES = set(
     "breadcrumb breadcrumbs sidebar aside footer masthead topbar toolbar cookie cookies consent gdpr notice alert popup "
     "modal newsletter subscribe signup login share sharing social related recommended comment comments reply replies "
     "disqus respond pagination pager search widget".split())
+# Words that say nothing of their own beside the ones above: "comment-list" is as good as "comments".
+_LAYOUT_NAMES = set(
+    "area bar block body bottom box button buttons container content form group inner item items left link links list main "
+    "outer page panel post posts right row section site slot text top unit wrap wrapper".split())
+# In the label of a node: one of its names consists of such words only.
+_ONLY_ASIDE = "!"
 _MEASURE_NAMES = ("low", "high", "chars", "pages", "first", "last", "ones", "shared")
 _MEASURES = ", ".join(f"{name} long" for name in _MEASURE_NAMES)
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|<[!?/][^>]*(?:>|$)""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|$)|<[!?/][^>]*(?:>|$)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -60,6 +67,7 @@ class Page:
         self.labels, self.parents, self.blocks = ["#"], [-1], []
         self._children: list[dict[str, int]] = [{}]
         stack, text, at = [("#", 0)], [], 0
+        self._open: Counter[str] = Counter()
 
         def flush() -> None:
             content = " ".join(html.unescape("".join(text)).split())
@@ -85,27 +93,38 @@ class Page:
             elif tag in _BLOCKS:
                 flush()
                 if found[1]:
-                    open_at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                    if open_at:
-                        del stack[open_at:]
+                    if self._open[tag]:
+                        self._close(stack, next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
                 else:
                     self._end_implied(stack, tag)
                     if tag != "hr":
                         stack.append((tag, self._node(stack[-1][1], tag, found[3])))
+                        self._open[tag] += 1
         flush()
 
-    @staticmethod
-    def _end_implied(stack: list, tag: str) -> None:
+    def _close(self, stack: list, first: int) -> None:
+        self._open.subtract(tag for tag, _ in stack[first:])
+        del stack[first:]
+
+    def _end_implied(self, stack: list, tag: str) -> None:
+        if not any(self._open[other] and tag in enders for other, enders in _ENDED_BY.items()):
+            return
         for k in range(len(stack) - 1, 0, -1):
             if tag in _ENDED_BY.get(stack[k][0], ()):
-                del stack[k:]
+                self._close(stack, k)
                 return
             if stack[k][0] in _SCOPES:
                 return
 
     def _node(self, parent: int, tag: str, attributes: str) -> int:
-        names = sorted({w for m in _NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())})
-        label = ".".join([tag, *names])
+        names: set[str] = set()
+        for found in _NAMES.finditer(attributes):
+            for name in (found[1] or found[2] or found[3] or "").lower().split():
+                words = set(re.findall(r"[a-z]+", name))
+                names |= words
+                if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _LAYOUT_NAMES:
+                    names.add(_ONLY_ASIDE)
+        label = ".".join([tag, *sorted(names)])
         if label not in self._children[parent]:
             self._children[parent][label] = len(self.labels)
             self.labels.append(label)
@@ -159,12 +178,13 @@ def align(layout: str, reference: str) -> dict[int, int]:
         memory[a, b] = (best[-1][-1] + 1, chosen)
         return best[-1][-1] + 1
 
-    by_label: dict[str, list[int]] = {}
-    for node, label in enumerate(other_labels):
-        by_label.setdefault(label, []).append(node)
-    for node in range(len(labels) - 1, -1, -1):
-        for partner in reversed(by_label.get(labels[node], [])):
-            match(node, partner)
+    # Siblings have different labels, so each node has one possible partner below its parent's.
+    possible = [(0, 0)]
+    for a, b in possible:
+        partners = {other_labels[y]: y for y in other_children[b]}
+        possible.extend((x, partners[labels[x]]) for x in children[a] if labels[x] in partners)
+    for pair in reversed(possible):
+        match(*pair)
     pairs, queue = {0: 0}, [(0, 0)]
     while queue:
         for pair in memory[queue.pop()][1]:
@@ -178,7 +198,9 @@ def _set_aside(labels: list[str], parents: list[int], chars: dict[int, int]) ->
 
     Wrappers of the article are judged by what is inside them: nodes around the
     first main, article or h1 element, forms with most of the text and, on a page without
-    such elements, any node with most of the text.
+    such elements, any node with most of the text. Inside a main or article
+    element a name counts only if it has no words of its own ("comments", but not
+    "search-trees"), and headings are always kept.
     """
     weight = _weights(parents, chars)
     around: set[int] = set()
@@ -187,12 +209,17 @@ def _set_aside(labels: list[str], parents: list[int], chars: dict[int, int]) ->
                      and _ASIDE_NAMES.isdisjoint(label.split(".")[1:])), -1)
         around.update(_path(parents, node))
     marked = bool(around)
-    aside = []
+    aside: list[bool] = []
+    inside: list[bool] = []
     for node, (label, parent) in enumerate(zip(labels, parents)):
         tag, *names = label.split(".")
+        article = parent >= 0 and inside[parent]
+        inside.append(article or tag in ("main", "article"))
         wraps = node in around or weight[node] * 2 > weight[0] and (tag == "form" or not marked)
-        header = tag == "header" and not any(labels[x].startswith(("article", "main")) for x in _path(parents, parent))
+        header = tag == "header" and not article
         named = tag not in ("html", "body", "main", "article") and not _ASIDE_NAMES.isdisjoint(names)
+        if article:
+            named = _ONLY_ASIDE in names and tag not in _HEADINGS
         aside.append(parent >= 0 and (aside[parent] or tag in _NEVER_AROUND
                                       or not wraps and (tag in _ASIDE_TAGS or header or named)))
     return aside

@@ -10,7 +10,6 @@ it shortest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from propensa.llm.text_arrays import text_blocks
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 
@@ -59,7 +57,7 @@ def train_languages(labelled: DataFrame, docs_per_language: int = 2000, kept_con
 
     About ``docs_per_language`` texts of each language are used, chosen by a
     hash of the text; that and ``kept_contexts``, the number of two- and
-    three-byte contexts kept (the most frequent), bound the model. Rows with a
+    three-byte contexts kept (the most frequent of every language), bound the model. Rows with a
     null text or language are ignored. Without any labelled text the trees have
     no language.
     """
@@ -121,7 +119,9 @@ def _freeze(languages: list[str], lang: np.ndarray, gram: np.ndarray, count: np.
     first = size
     shorter_of = one
     for keys, span in ((pairs, size * size), (triples, size**3)):
-        weight = np.bincount(keys, count, span)
+        # A context counts by its share in the language that uses it most, so that rarer languages keep theirs.
+        weight = np.max([np.bincount(keys[lang == k], count[lang == k], span) / max(count[lang == k].sum(), 1)
+                         for k in range(len(languages))], axis=0)
         kept = np.argsort(-weight, kind="stable")[:kept_contexts]
         kept = np.sort(kept[weight[kept] > 0])
         place = np.full(span, -1)
@@ -160,7 +160,7 @@ def predict_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             column = batch.column("text")
             for block in text_blocks(column, 1 << 20):
                 own = column.slice(block.first, len(block)).to_pylist()
-                clear = np.array([bool(t and _LETTER.search(t)) for t in own]) & bool(trees.languages)
+                clear = np.array([any(map(str.isalpha, t or "")) for t in own]) & bool(trees.languages)
                 best = np.full(len(block), len(trees.languages))
                 score, rate = np.zeros(len(block)), np.zeros(len(block))
                 if clear.any():

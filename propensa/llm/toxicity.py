@@ -162,14 +162,15 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, min_share: float = 0.01,
-                   min_odds: float = 30, max_terms: int = 200) -> ToxicityModel:
+                   min_odds: float = 30, evidence: float = 18) -> ToxicityModel:
     """Learn lexicon and weights from ``doc_id, text`` and their labels ``doc_id, toxic`` (0 or 1).
 
     About ``max_docs`` documents of each label are used, chosen by a hash of
     the id, so the labels sent to every task are few. A term is a beginning of
     ``SHORTEST`` to ``LONGEST`` letters that at least ``min_share`` of the toxic
     texts have (three texts at least), with odds of ``min_odds`` against the
-    others; ``max_terms`` bounds the lexicon. Rows with null text or label are
+    others, if a likelihood-ratio test finds at least ``evidence`` that the two
+    shares differ. Rows with null text or label are
     ignored. If one label is missing, the score is the share of toxic texts for
     every text.
     """
@@ -190,16 +191,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, m
     least = max(3, min_share * bad)
     common = (chosen.where("toxic = 1").mapInArrow(_beginnings(None), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    hits = {r["term"]: r["n"] for r in common.orderBy(F.desc("n"), "term").limit(200_000).collect()}
+    hits = {r["term"]: r["n"] for r in common.collect()}
     wanted = chosen.sparkSession.sparkContext.broadcast(frozenset(hits))
     others = {r["term"]: r["n"] for r in chosen.where("toxic = 0").mapInArrow(_beginnings(wanted), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).collect()}
     odds = {t: (n / bad) / ((others.get(t, 0) + 0.5) / good) for t, n in hits.items()}
     terms: list[str] = []
-    for term in sorted((t for t in odds if odds[t] >= min_odds), key=lambda t: (len(t), t)):
+    for term in sorted((t for t in odds if odds[t] >= min_odds and _evidence(hits[t], bad, others.get(t, 0), good) >= evidence), key=lambda t: (len(t), t)):
         if not any(term.startswith(t) for t in terms):
             terms.append(term)
-    terms = [_completed(t, hits) for t in sorted(terms, key=lambda t: (-hits[t], t))[:max_terms]]
+    terms = sorted({_completed(t, hits) for t in terms})
     automaton = compile_terms(terms)
     shared = chosen.sparkSession.sparkContext.broadcast(automaton)
 
@@ -219,6 +220,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, m
     return ToxicityModel(automaton, terms, fitted.coefficients.toArray(), float(fitted.intercept))
 
 
+def _evidence(a: int, toxic: int, b: int, clean: int) -> float:
+    """Likelihood ratio statistic of ``a`` in ``toxic`` texts against ``b`` in ``clean`` ones having a term."""
+    def likelihood(hits: int, texts: int, share: float) -> float:
+        return sum(n * np.log(p) for n, p in ((hits, share), (texts - hits, 1 - share)) if n)
+
+    joint = (a + b) / (toxic + clean)
+    return 2 * (likelihood(a, toxic, a / toxic) + likelihood(b, clean, b / clean)
+                - likelihood(a, toxic, joint) - likelihood(b, clean, joint))
+
+
 def _completed(term: str, hits: dict[str, int]) -> str:
     """Lengthen a term while nearly all texts that have it agree on the next letter."""
     while longer := [t for t in hits if len(t) == len(term) + 1 and t.startswith(term) and hits[t] >= 0.95 * hits[term]]:

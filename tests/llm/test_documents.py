@@ -220,3 +220,19 @@ def test_mix_meets_targets(documents, seed):
 def test_mix_of_nothing(documents):
     assert source_mixing.mix_sources(documents([None], source=[None]).limit(0)).count() == 0
     assert source_mixing.mix_sources(documents([None, ""], source=[None, "a"])).agg(F.sum("taken")).first()[0] == 0
+
+
+def test_a_benchmark_searched_in_parts_gives_the_same_matches(spark, documents, monkeypatch):
+    from propensa.llm import decontamination
+
+    rng = random.Random(11)
+    common = [rng.choice(WORDS) for _ in range(12)]
+    items = [" ".join([*common, *(rng.choice(WORDS) for _ in range(rng.randint(5, 40)))]) for _ in range(40)]
+    texts = [None, "", *(" ".join([rng.choice(WORDS), item, rng.choice(WORDS)]) for item in items[:20]), " ".join(common),
+             *(" ".join(w if rng.random() < 0.97 else "other" for w in item.split()) for item in items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole = sorted(find_benchmark_items(documents(texts), benchmark).collect())
+    monkeypatch.setattr(decontamination, "PART_CHARS", 500)
+    parts = sorted(find_benchmark_items(documents(texts), benchmark).collect())
+    assert [(r["doc_id"], sorted(r["matches"])) for r in parts] == [(r["doc_id"], sorted(r["matches"])) for r in whole]
+    assert all(k in {m["item_id"] for m in whole[k + 2]["matches"]} for k in range(20))

@@ -1,11 +1,12 @@
 """Nearest vectors against all pairs, and main text of small pages written for these tests."""
 
 import math
+import time
 
 import numpy as np
 
 from propensa.llm.curve_search import hilbert_keys, nearest_neighbours
-from propensa.llm.html_wrapper import Page, extract_main_text, main_text
+from propensa.llm.html_wrapper import Page, align, extract_main_text, main_text
 
 
 def test_hilbert_curve_visits_neighbours():
@@ -74,6 +75,24 @@ def test_closed_drawings_hide_no_text():
     assert alone("<p>one <svg class='i' /> two</p><math/><p>three <svg><text>no</text></svg></p>") == "one two\nthree"
 
 
+def test_names_inside_an_article_cut_no_text():
+    assert alone("<nav>Home</nav><article><h1>Trees</h1><section id='search-trees'><p>they branch</p></section>"
+                 "<h2 id='comments'>Comments in code</h2><p>are useful</p><div class='comment-list'><p>a reader</p></div>"
+                 "</article>") == "Trees\nthey branch\nComments in code\nare useful"
+
+
+def test_apostrophes_in_attributes_open_no_quotation():
+    assert alone("<p title=it's>hello world</p><p>I don't know</p><p title='a > b' class=\"x\">end</p>") == (
+        "hello world\nI don't know\nend")
+
+
+def test_time_grows_with_the_page_only():
+    start = time.process_time()
+    assert alone("<div>" * 100_000 + "deep") == "deep"
+    assert len(align(Page("<div>" * 20_000).layout, Page("<div>" * 19_000).layout)) == 19_001
+    assert time.process_time() - start < 30
+
+
 def test_copies_of_an_article_are_no_template(spark):
     copied = page("One", "first", extra="<h2>Part</h2><ul><li>a point</ul>")
     pages = [copied] * 5 + [page("Two", "second"), page("Three", "third")]
