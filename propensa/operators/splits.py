@@ -179,3 +179,44 @@ def stratified_folds(df: DataFrame, k: int, seed: int, strata: str, fold_col: st
             out[key] = [sum(sizes[:i + 1]) for i in range(k - 1)]
         return out
     return split_by_cuts(df, seed, cuts, fold_col, strata=strata, hash_cols=hash_cols)
+
+
+def balanced_quotas(sizes: dict[tuple[int, int], int], k: int) -> dict[tuple[int, int], list[int]]:
+    """How many customers of each kind go to each of ``k`` folds, so that both row counts stay balanced.
+
+    A kind is a pair (rows with the label, other rows) that ``sizes`` counts
+    customers of. Every fold gets an equal number of each kind; the few left
+    over, the largest first, go one by one to the fold that keeps the largest
+    excess over the mean smallest.
+    """
+    quotas = {kind: [n // k] * k for kind, n in sizes.items()}
+    held = [[0, 0] for _ in range(k)]
+    for kind in sorted(sizes, key=lambda t: (-max(t), t)):
+        for _ in range(sizes[kind] % k):
+            def spread(fold: int) -> tuple[int, int]:
+                after = [[h + t * (f == fold) for h, t in zip(own, kind)] for f, own in enumerate(held)]
+                return max(max(c) - min(c) for c in zip(*after)), quotas[kind][fold]
+            best = min(range(k), key=spread)
+            quotas[kind][best] += 1
+            held[best] = [h + t for h, t in zip(held[best], kind)]
+    return quotas
+
+
+def grouped_folds(df: DataFrame, k: int, seed: int, group: str, label: str, fold_col: str = "fold") -> DataFrame:
+    """Fold 0..k-1 per row; rows of one ``group`` share a fold, and each fold has its share of both labels.
+
+    Groups are counted by how many rows they have with ``label`` 1 and without.
+    Only these counts, of which there are few kinds, reach the Spark driver;
+    within a kind, a seeded hash of the group decides.
+    """
+    positive = F.coalesce(F.col(label) == 1, F.lit(False))
+    groups = df.groupBy(group).agg(F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg")).select(
+        group, F.concat_ws(":", "_pos", "_neg").alias("_kind"))
+
+    def cuts(counts: dict[str, int]) -> dict[str, list[int]]:
+        kinds = {tuple(map(int, kind.split(":"))): n for kind, n in counts.items()}
+        quotas = balanced_quotas(kinds, k)
+        return {f"{p}:{n}": [sum(q[:i + 1]) for i in range(k - 1)] for (p, n), q in quotas.items()}
+
+    folds = split_by_cuts(groups, seed, cuts, fold_col, strata="_kind", hash_cols=[group])
+    return df.join(folds.select(group, F.col(fold_col).cast("int").alias(fold_col)), group)

@@ -8,13 +8,14 @@ delivered like the first one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.plans.ingest import well_formed_latest
 from propensa.plans.ranking import (HOLDOUT_PERIOD, PRODUCTION_MODEL, assign_groups, deliver_export,
-                                    export_rows, score_rows)
+                                    export_rows, rank_rows, score_rows)
 from propensa.session import checkpoint_dir, scratch_path
 from propensa.sources import extracts, tables
 
@@ -57,3 +58,31 @@ def corrected_ranking(spark: SparkSession, base_dir: str, period: float = HOLDOU
     return (places.where(~F.col("old.grupo_ejec").eqNullSafe(F.col("new.grupo_ejec")))
             .select("key_value", F.col("old.grupo_ejec").alias("old_group"), F.col("new.grupo_ejec").alias("new_group"),
                     F.col("old.orden").alias("old_orden"), F.col("new.orden").alias("new_orden"), "corrected"))
+
+
+def ranking_as_of(spark: SparkSession, base_dir: str, period: float = HOLDOUT_PERIOD,
+                  moment: datetime = datetime(2020, 1, 10, tzinfo=timezone.utc), model: str = PRODUCTION_MODEL) -> DataFrame:
+    """Each customer's place in the month's ranking as it stood at ``moment`` and as it stands today.
+
+    The ranking then counts only customer rows loaded and scores delivered by
+    that moment, with cut points of its own. A customer with several rows counts
+    with its best rank. ``late_row`` and ``late_score`` tell whether anything of
+    the customer arrived afterwards.
+    """
+    at = F.lit(moment)
+    customers = tables.customer_months(spark, base_dir).where(F.col("p_codmes") == F.lit(period)).select(*RANKED_COLUMNS, "fec_carga")
+    scores = tables.model_scores(spark, base_dir).where((F.col("p_codmes") == F.lit(period)) & (F.col("model_id") == model))
+
+    def places(rows: DataFrame, delivered: DataFrame, name: str) -> DataFrame:
+        valued = score_rows(rows.select(*RANKED_COLUMNS), delivered, model).select("key_value", "puntuacion_tlv")
+        ranked = rank_rows(assign_groups(valued), [F.desc_nulls_last("puntuacion_tlv"), F.asc_nulls_first("key_value")])
+        return ranked.groupBy("key_value").agg(F.min(F.struct("orden", "grupo_ejec_tlv")).alias(name))
+
+    then = places(customers.where(F.col("fec_carga") <= at), scores.where(F.col("scored_at") <= at), "then")
+    late_rows = customers.groupBy("key_value").agg(F.max(F.col("fec_carga") > at).alias("late_row"))
+    late_scores = scores.groupBy("key_value").agg(F.max(F.col("scored_at") > at).alias("late_score"))
+    return (places(customers, scores, "now").join(then, "key_value", "left").join(late_rows, "key_value")
+            .join(late_scores, "key_value", "left")
+            .select("key_value", F.col("then.grupo_ejec_tlv").alias("group_then"), F.col("then.orden").alias("orden_then"),
+                    F.col("now.grupo_ejec_tlv").alias("group_now"), F.col("now.orden").alias("orden_now"), "late_row",
+                    F.coalesce("late_score", F.lit(False)).alias("late_score")))

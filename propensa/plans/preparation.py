@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from propensa.functions.expressions import (NULL_TOKENS, clean_measure, feature_value,
                                             null_token_to_null)
-from propensa.operators.splits import (fraction_split, stratified_fraction_split,
+from propensa.operators.splits import (fraction_split, grouped_folds, stratified_fraction_split,
                                        stratified_folds as fold_split)
 from propensa.sources import tables
+from propensa.sources.csv_scan import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -184,6 +185,14 @@ def stratified_folds(spark: SparkSession, base_dir: str, period: float = HOLDOUT
                          F.col("fold").cast("int").alias("fold"))
 
 
+def customer_folds(spark: SparkSession, base_dir: str, period: float = HOLDOUT_PERIOD,
+                   k: int = CV_FOLDS, seed: int = SEED) -> DataFrame:
+    """Modelling rows in k folds that never part a customer's months, so that no fold tests a learned customer."""
+    rows = modelling_rows(tables.customer_months(spark, base_dir), period)
+    return grouped_folds(rows.select("p_codmes", "key_value", "fec_carga", "target"), k, seed, "key_value", TARGET).select(
+        "p_codmes", "key_value", "fec_carga", "target", "fold")
+
+
 @dataclass
 class Prepared:
     """Cleaned, split customer rows and what the cleaning decided."""
@@ -202,6 +211,9 @@ def prepare(customers: DataFrame, period: float = HOLDOUT_PERIOD,
     target, features (map of feature name to model-ready value), split, and
     any ``keep`` columns carried through unchanged.
     """
+    absent = [c for c in REQUIRED if c not in customers.columns]
+    if absent:
+        raise ValueError(f"required column(s) missing: {', '.join(absent)}")
     kept, dropped = drop_sparse(customers, threshold)
     log.warning("dropped %d sparse column(s): %s", len(dropped), dropped)
     feats = feature_names(kept)
@@ -227,6 +239,17 @@ def prepare_training_data(spark: SparkSession, base_dir: str, period: float = HO
     return prepare(tables.customer_months(spark, base_dir), period, test_fraction, seed).rows
 
 
+def training_data_from_csv(spark: SparkSession, csv_path: str, period: float = HOLDOUT_PERIOD,
+                           test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+    """Cleaned customer rows labelled train, test or validation, from a CSV file with a header.
+
+    Column types follow from the values; the customer number and the freshness
+    group stay text. So a text column that holds only numbers becomes a feature.
+    """
+    customers = read_csv(spark, csv_path, text_columns=("key_value", "grp_campecs06m"))
+    return prepare(customers, period, test_fraction, seed).rows
+
+
 def align_schemas(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each side the other's missing columns as 0, in the train side's order.
 

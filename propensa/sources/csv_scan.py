@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 
 from propensa.sources.extracts import NULL_SPELLINGS, PROFILE_BOOLEANS
 
-_INT = r"^\s*[+-]?[0-9]+\s*$"
+_INT = r"^-?[0-9]+$"
+_DECIMAL = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI]nf(inity)?)$"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              text_columns: tuple[str, ...] = ("key_value",)) -> DataFrame:
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    # A quoted field may hold line breaks.
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
@@ -32,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
         v = F.col(c)
         checks += [F.count_if(v.isNotNull() & ~v.isin(*PROFILE_BOOLEANS)).alias(f"b{i}"),
                    F.count_if(v.isNotNull() & ~v.rlike(_INT)).alias(f"i{i}"),
-                   F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"d{i}"),
+                   F.count_if(v.isNotNull() & ~v.rlike(_DECIMAL)).alias(f"d{i}"),
                    F.count(v).alias(f"n{i}")]
     stats = raw.agg(*checks).collect()[0]
     cols = []
