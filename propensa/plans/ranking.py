@@ -27,7 +27,7 @@ from propensa.operators.latest import attach_scores
 from propensa.operators.ordered import (count_edges, edges_array, exact_quantiles,
                                         expand_counts, join_small, prefix_sums)
 from propensa.session import scratch_path
-from propensa.sources import sinks, tables
+from propensa.sources import delivery, sinks, tables
 
 PRODUCTION_MODEL = "prop-gbt-v3"
 HOLDOUT_PERIOD = 201912.0
@@ -229,23 +229,28 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def deliver_export(export: DataFrame, destinations: Sequence[str], table: str = EXPORT_TABLE,
-                   period: float = HOLDOUT_PERIOD) -> list[str]:
+                   period: float = HOLDOUT_PERIOD, record: str | None = None) -> list[str]:
     """Write the export, in rank order and pipe-delimited, to every destination.
 
     The export is sorted and checkpointed once so the copies are identical; each
     destination gets ``replica_<table>_<period>`` as a folder of ordered part
-    files with a header.
+    files with a header. With a new folder ``record``, a delivery that stops
+    midway can be finished with ``resume_delivery``.
     """
     fixed = export.orderBy("orden").checkpoint(eager=True)
-    name = f"replica_{table}_{int(period)}"
-    paths = []
-    for dest in destinations:
-        path = f"{dest.rstrip('/')}/{name}"
+    paths = [f"{dest.rstrip('/')}/replica_{table}_{int(period)}" for dest in destinations]
+    if record:
+        delivery.start_delivery(fixed, paths, record)
+    for path in paths:
         sinks.write_delimited(fixed, path, sep="|")
-        paths.append(path)
     return paths
 
 
+def resume_delivery(spark: SparkSession, record: str) -> DataFrame:
+    """Finish a delivery of ``deliver_export`` from its record; complete destinations stay untouched."""
+    return delivery.complete_delivery(spark, record, "orden", "puntuacion")
+
+
 def replica_export(spark: SparkSession, base_dir: str, period: float = HOLDOUT_PERIOD,
                    model: str = PRODUCTION_MODEL, table: str = EXPORT_TABLE,
                    destinations: Sequence[str] | None = None,

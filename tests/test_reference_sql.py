@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from propensa.plans import features, feeds, history, monitoring, preparation, ranking
+from propensa.plans import features, feeds, history, monitoring, preparation, ranking, value_ranking
 
 from .helpers import SQL_DIR, reference_rows, same_rows
 
@@ -51,6 +51,7 @@ QUERIES = {
     "run_history_dedup": history.run_history_dedup,
     "score_monitoring_report": monitoring.score_monitoring_report,
     "response_history": features.response_history,
+    "value_ranking_check": value_ranking.value_ranking_check,
 }
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -67,7 +68,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 
 
 RANGE_PATH = ["quantile_edges", "psi", "roc_auc", "score_deciles", "value_and_group",
-              "tlv_rank_by_period", "psi_by_period", "model_quality_by_period"]
+              "tlv_rank_by_period", "psi_by_period", "model_quality_by_period", "value_ranking_check"]
 
 
 @pytest.mark.parametrize("name", RANGE_PATH)
