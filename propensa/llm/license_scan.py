@@ -3,7 +3,8 @@
 Texts are cut into sentences, normalised to lower-case words, and matched
 against a table of sentences known from licence texts and notices. The
 identifiers found, in text order, are then compared with ordered rules: a
-licence is reported where its whole sequence of identifiers occurs.
+licence is reported where its whole sequence of identifiers occurs. Lines that
+declare licences by their SPDX identifiers are taken at their word.
 """
 
 from __future__ import annotations
@@ -35,6 +36,34 @@ SENTENCES = {
     "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                  "published by the Free Software Foundation",
     "gpl2-later": "either version 2 of the License, or (at your option) any later version",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                 "published by the Free Software Foundation",
+    "gpl2-version": "version 2 of the License",
+    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
+    "lgpl-header": "This library is free software",
+    "lgpl-grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation",
+    "lgpl21-later": "either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                   "any later version",
+    "agpl3-grant": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                   "any later version",
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-old": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                     "copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                  "to this work",
+    "cc0-notice": "Licensed under CC0 1.0",
+    "cc0-long": "This work is licensed under CC0 1.0 Universal",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
@@ -66,6 +95,23 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-3.0-or-later", ["gpl-header", "gpl3-grant"]),
     ("GPL-2.0-or-later", ["gpl-header", "gpl-grant", "gpl2-later"]),
+    ("GPL-2.0-only", ["gpl-header", "gpl2-only"]),
+    ("GPL-2.0-only", ["gpl-header", "gpl-grant", "gpl2-version"]),
+    ("GPL-2.0-only", ["gpl2-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-header", "lgpl-grant", "lgpl21-later"]),
+    ("LGPL-2.1-or-later", ["gpl-header", "lgpl-grant", "lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-header", "lgpl3-grant"]),
+    ("LGPL-3.0-or-later", ["gpl-header", "lgpl3-grant"]),
+    ("AGPL-3.0-or-later", ["gpl-header", "agpl3-grant"]),
+    ("MPL-2.0", ["mpl2-header"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-old"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("CC0-1.0", ["cc0-long"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
@@ -79,7 +125,10 @@ RULES = [
 
 
 # What follows the holder's name in sentences that have one; names such as "Example Inc." can also end a sentence.
-_AFTER_HOLDER = "nor the names of its contributors may be used|as is and any express or implied warranties"
+_AFTER_HOLDER = ("nor the names of its contributors may be used|as is and any express or implied warranties|"
+                 "has waived all copyright and related or neighboring rights")
+# One licence or exception in an SPDX expression.
+_SPDX_ID = r"\(*[A-Za-z0-9+-]+(?:\.[A-Za-z0-9+-]+)*\)*"
 
 
 def _plain(text: Column) -> Column:
@@ -112,13 +161,22 @@ def _sentences(passage: Column) -> Column:
         F.transform(pieces, lambda piece, k: F.struct((k + 1).alias("last"), piece.alias("sentence"))))
 
 
+def _declared(text: Column) -> Column:
+    """The licences that SPDX lines name, without the exceptions that follow WITH."""
+    lines = F.regexp_extract_all(text, F.lit(
+        rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"))
+    names = F.transform(lines, lambda line: F.split(
+        F.regexp_replace(line, rf"[()]|[ \t]+WITH[ \t]+{_SPDX_ID}", ""), r"[ \t]+(?:AND|OR)[ \t]+"))
+    return F.coalesce(F.flatten(names), F.array().cast("array<string>"))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """The licences that each document states.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
     Returns one row per document: ``doc_id, licenses`` (sorted SPDX
-    identifiers) and ``sentences`` (known sentence identifiers in text order).
-    Both are empty for null texts and texts without known sentences.
+    identifiers, by sentences or by SPDX lines) and ``sentences`` (known
+    sentence identifiers in text order). Both are empty for null texts and texts without known sentences.
     """
     spark = docs.sparkSession
     known = (spark.createDataFrame(list(SENTENCES.items()), "sentence_id string, sentence string")
@@ -133,6 +191,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     met = [F.when(sequence.contains(f" {' '.join(ids)} "), F.lit(license)) for license, ids in RULES]
     nothing = F.array().cast("array<string>")
-    return (docs.select("doc_id").join(said, "doc_id", "left")
-            .select("doc_id", F.coalesce(F.array_sort(F.array_distinct(F.array_compact(F.array(*met)))), nothing)
+    return (docs.select("doc_id", _declared(F.col("text")).alias("declared")).join(said, "doc_id", "left")
+            .select("doc_id", F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*met)), "declared")))
                     .alias("licenses"), F.coalesce("sentences", nothing).alias("sentences")))

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.components import connected_components
+from propensa.llm.frequent_keys import join_per_key
 from propensa.llm.text_arrays import shingle_sets, text_blocks
 from propensa.session import checkpoint_dir
 
@@ -58,7 +59,7 @@ def minhash_components(docs: DataFrame, width: int = 5, percent: int = 80,
     ).checkpoint()
     filled = sketches.where("n_shingles > 0")
     classes = (filled.groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("rep"), F.first("left").alias("left"),
+               .agg(F.min("doc_id").alias("rep"), F.count("doc_id").alias("copies"), F.first("left").alias("left"),
                     F.first("right").alias("right"), F.first("n_shingles").alias("size")))
     shared = _shared_keys(classes).checkpoint()
 
@@ -75,10 +76,10 @@ def minhash_components(docs: DataFrame, width: int = 5, percent: int = 80,
     more = _confirmed(_early_matches(sets.join(apart, "doc_id"), percent), sets, percent)
     found = connected_components(links.unionByName(more))
 
-    members = (filled.select("doc_id", "set_a", "set_b")
-               .join(classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"])
-               .join(found.withColumnRenamed("node", "rep"), "rep", "left")
-               .select("doc_id", F.coalesce("component", "rep").alias("component_id")))
+    named = (classes.select("set_a", "set_b", "rep", "copies").join(found.withColumnRenamed("node", "rep"), "rep", "left")
+             .select("set_a", "set_b", "copies", F.coalesce("component", "rep").alias("component_id")).checkpoint())
+    members = (join_per_key(filled.select("doc_id", "set_a", "set_b"), named, ["set_a", "set_b"], "copies", "doc_id")
+               .select("doc_id", "component_id"))
     return (sketches.select("doc_id", "n_shingles").join(members, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensa.llm.frequent_keys import join_per_key
 from propensa.session import checkpoint_dir
 
 BLOCK = 256
@@ -67,14 +68,15 @@ def mix_sources(docs: DataFrame, seed: int = 1, cap: int = 3) -> DataFrame:
     document ids alone, so reruns agree.
     """
     checkpoint_dir(docs.sparkSession)
+    named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sized = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("doc_id").alias("docs"))
                .checkpoint())
     targets = source_targets(sources.select("source", "source_size"), cap)
     targets = targets.join(sources.select(F.col("source").alias("s"), "docs"), F.col("source").eqNullSafe(F.col("s")))
-    targets = targets.select(F.col("source").alias("s"), "source_size", "target", "docs")
+    targets = targets.select(named.alias("name"), "source_size", "target", "docs").checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    units = (sized.join(targets, F.col("source").eqNullSafe(F.col("s")))
+    units = (join_per_key(sized.withColumn("name", named), targets, ["name"], "docs", "doc_id")
              .withColumn("whole", F.floor(rate + 1e-9).cast("int"))
              .withColumn("part", F.greatest(F.lit(0.0), rate - F.col("whole")))
              .select("doc_id", "source", "size", "source_size", "target", "docs", "whole", "part"))

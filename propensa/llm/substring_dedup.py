@@ -10,6 +10,10 @@ sentence, so each run is lengthened word by word as far as the text beside the
 earliest sentences agrees. Runs with enough words are then cut from the text.
 Short phrases that many documents share on their own therefore stay, and a
 passage of several sentences goes as a whole.
+
+Scripts without spaces between words (Chinese, Japanese, Thai, Lao, Burmese and
+Khmer) count every character as a word, with the marks that follow it. Their sentences end at their own full
+stops without a space after them, and Thai and its neighbours at spaces.
 """
 
 from __future__ import annotations
@@ -23,48 +27,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensa.llm.frequent_keys import join_per_key
 from propensa.session import checkpoint_dir
 
 CUTS = "array<struct<start:int,length:int>>"
-_END = re.compile(r"[.!?]+[^\w\s]*[^\S\n]+|\n")
-_WORD = re.compile(r"\S+")
-
-
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+_FOUND = "_found_in_passages"
+# Thai and Lao; Burmese; Khmer. They put spaces between phrases.
+_PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+# These and kana, Chinese characters and their extensions.
+_UNSPACED = _PHRASED + "\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_END = re.compile(rf"[.!?]+[^\w\s]*[^\S\n]+|[。！？｡]+[」』）”’]*[^\S\n]*|(?<=[{_PHRASED}])[^\S\n]+|\n")
+_WORD = re.compile(rf"[{_UNSPACED}][^\w\s]*|[^\s{_UNSPACED}]+")
+_SPACED_END = re.compile(r"[.!?]+[^\w\s]*[^\S\n]+|\n")
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}。！？｡]")
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, cuts: str = "removed") -> DataFrame:
     """Keep the first occurrence of every repeated passage of at least ``min_words`` words.
 
     ``docs`` needs ``doc_id`` (unique integer) and ``text``. All its rows and
-    columns are returned with the passages cut from ``text``, plus ``removed``:
-    an array of ``start, length`` in characters of the original text, in
+    columns are returned with the passages cut from ``text``, plus ``cuts``
+    (in place of a column of that name): an array of ``start, length`` in characters of the original text, in
     order, each with the white space that ended the passage (empty if nothing was
-    cut; null texts stay null). ``docs`` must not have a column ``removed``.
+    cut; null texts stay null).
     """
     checkpoint_dir(docs.sparkSession)
+    docs = docs.drop(cuts)
     sentences = docs.select("doc_id", "text").mapInArrow(
         _digests, "high long, low long, doc_id long, at int, words int, before int, after int")
     first = (sentences.groupBy("high", "low")
              .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("at").alias("uses"))
-             .where("uses > 1").select("high", "low", "first"))
-    runs = (sentences.join(first, ["high", "low"]).where(F.struct("doc_id", "at") != F.col("first"))
+             .where("uses > 1").checkpoint())
+    runs = (join_per_key(sentences, first, ["high", "low"], "uses", "doc_id").where(F.struct("doc_id", "at") != F.col("first"))
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("at", "words", "before", "after", F.col("first.doc_id").alias("source"),
                                          F.col("first.at").alias("place"))).alias("repeats"))
             .mapInArrow(_runs(min_words), "doc_id long, first int, last int, at int, source long, pair int").checkpoint())
     wanted = (runs.where("pair >= 0").groupBy(F.col("source").alias("doc_id"))
-              .agg(F.collect_set("pair").alias("removed")))
+              .agg(F.collect_set("pair").alias(_FOUND)))
     # All columns and documents, so that Spark shuffles the texts once for this join and the last one.
     beside = docs.join(wanted, "doc_id", "left").mapInArrow(_pairs, "source long, pair int, text string")
     found = (runs.join(beside, ["source", "pair"], "left")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "at", "text")).alias("removed")))
-    joined = docs.join(found, "doc_id", "left").select(*docs.columns, "removed")
-    schema = joined.drop("removed").withColumn("removed", F.array().cast(CUTS)).schema
-    return joined.mapInArrow(_cutter(min_words), schema)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "at", "text")).alias(_FOUND)))
+    joined = docs.join(found, "doc_id", "left").select(*docs.columns, _FOUND)
+    schema = docs.withColumn(_FOUND, F.array().cast(CUTS)).schema
+    return joined.mapInArrow(_cutter(min_words), schema).withColumnRenamed(_FOUND, cuts)
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text; a character of a script without spaces is one."""
+    return text.split() if text.isascii() or not _ANY_UNSPACED.search(text) else _WORD.findall(text)
 
 
 def sentence_starts(text: str) -> list[int]:
     """Where each sentence with words starts, and the end of the text; a line feed always ends a sentence."""
     starts, start = [], 0
-    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
+    end_of = _SPACED_END if text.isascii() or not _ANY_UNSPACED.search(text) else _END
+    for end in [*(m.end() for m in end_of.finditer(text)), len(text)]:
         if text[start:end].strip():
             starts.append(start)
         start = end
@@ -79,7 +98,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             starts = sentence_starts(text)
             for start, end in zip(starts, starts[1:]):
-                words = text[start:end].lower().split()
+                words = words_of(text[start:end].lower())
                 digests.append(blake2b(" ".join(words).encode(), digest_size=16).digest())
                 sizes.append(len(words))
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
@@ -132,7 +151,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each wanted sentence together with the next one."""
     for batch in batches:
         rows = []
-        for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column("removed")):
+        for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column(_FOUND)):
             if wanted.is_valid:
                 text = text.as_py()
                 starts = sentence_starts(text)
@@ -160,13 +179,13 @@ def cut_runs(text: str, ends: list[dict], min_words: int) -> tuple[str, list[dic
         extra = longer.setdefault((first, last), [0, 0])
         if end["text"] is not None:
             side, step = (0, -1) if at < first else (1, 1)
-            own, other = (t.lower().split()[::step] for t in (text[starts[at]:starts[at + 2]], end["text"]))
+            own, other = (words_of(t.lower())[::step] for t in (text[starts[at]:starts[at + 2]], end["text"]))
             inner = first if at < first else last
-            extra[side] = max(extra[side], _agreeing(own, other) - len(text[starts[inner]:starts[inner + 1]].split()))
+            extra[side] = max(extra[side], _agreeing(own, other) - len(words_of(text[starts[inner]:starts[inner + 1]])))
     cuts: list[list[int]] = []
     for (first, last), (before, after) in sorted(longer.items()):
         start, end = starts[first], starts[last + 1]
-        if len(text[start:end].split()) + before + after < min_words:
+        if len(words_of(text[start:end])) + before + after < min_words:
             continue
         if before:
             start = [m.start() for m in _WORD.finditer(text, starts[first - 1], start)][-before]
@@ -188,11 +207,11 @@ def _cutter(min_words: int):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             cuts = [[] for _ in texts]
-            for row, ends in enumerate(batch.column("removed").to_pylist()):
+            for row, ends in enumerate(batch.column(_FOUND).to_pylist()):
                 if ends:
                     texts[row], cuts[row] = cut_runs(texts[row], ends, min_words)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
             fixed = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield fixed.set_column(fixed.schema.get_field_index("removed"), "removed", pa.array(cuts, kind))
+            yield fixed.set_column(fixed.schema.get_field_index(_FOUND), _FOUND, pa.array(cuts, kind))
 
     return run

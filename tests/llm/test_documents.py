@@ -236,3 +236,33 @@ def test_a_benchmark_searched_in_parts_gives_the_same_matches(spark, documents,
     parts = sorted(find_benchmark_items(documents(texts), benchmark).collect())
     assert [(r["doc_id"], sorted(r["matches"])) for r in parts] == [(r["doc_id"], sorted(r["matches"])) for r in whole]
     assert all(k in {m["item_id"] for m in whole[k + 2]["matches"]} for k in range(20))
+
+
+def test_notices_and_declared_licenses_are_found(documents):
+    later = "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    texts = [f"This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General\n"
+             f"Public License {later}",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+             "any later version.",
+             "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy is missing, ask.",
+             license_scan.SENTENCES["isc-grant"] + ".",
+             "To the extent possible under law, Example Society has waived all copyright and related or neighboring rights to "
+             "this work.",
+             "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+             "License version 2 as published by the Free Software Foundation.",
+             "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\n/* SPDX-License-Identifier: CC0-1.0. */",
+             "The words SPDX-License-Identifier:\nMIT alone say nothing"]
+    rows = sorted(license_scan.scan_licenses(documents(texts, declared=texts)).collect())
+    assert [r["licenses"] for r in rows] == [
+        ["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["MPL-2.0"], ["ISC"], ["CC0-1.0"], ["GPL-2.0-only"],
+        ["CC0-1.0", "GPL-2.0-only", "MIT"], []]
+
+
+def test_passages_in_scripts_without_spaces_are_cut(documents):
+    japanese = "".join(f"{chr(0x4e00 + k)}{chr(0x3042 + k)}は本を読みます。" for k in range(12))
+    thai = " ".join("\u0e01\u0e32\u0e23" * 3 + chr(0x0e01 + k) for k in range(8))
+    texts = [f"始まり。{japanese}終わり。", f"別の文です。{japanese}別の終わり。", f"one two {thai} three", f"{thai}\nfour",
+             "別の文です。終わり。"]
+    rows = sorted(substring_dedup.remove_repeated_passages(documents(texts, removed=texts)).collect())
+    assert [r["text"] for r in rows] == [texts[0], "別の文です。別の終わり。", texts[2], "four", texts[4]]
