@@ -12,8 +12,9 @@ Short phrases that many documents share on their own therefore stay, and a
 passage of several sentences goes as a whole.
 
 Scripts without spaces between words (Chinese, Japanese, Thai, Lao, Burmese and
-Khmer) count every character as a word, with the marks that follow it. Their sentences end at their own full
-stops without a space after them, and Thai and its neighbours at spaces.
+Khmer) count every character as a word, with the marks that follow it. Their
+sentences end at their own full stops without a space after them, and Thai and
+its neighbours at spaces.
 """
 
 from __future__ import annotations
@@ -74,15 +75,23 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, cuts: str = "
     return joined.mapInArrow(_cutter(min_words), schema).withColumnRenamed(_FOUND, cuts)
 
 
+def _has_unspaced(text: str) -> bool:
+    try:
+        text.encode("latin-1")  # far faster than the search, and enough for most texts
+        return False
+    except UnicodeEncodeError:
+        return _ANY_UNSPACED.search(text) is not None
+
+
 def words_of(text: str) -> list[str]:
     """The words of a text; a character of a script without spaces is one."""
-    return text.split() if text.isascii() or not _ANY_UNSPACED.search(text) else _WORD.findall(text)
+    return _WORD.findall(text) if _has_unspaced(text) else text.split()
 
 
 def sentence_starts(text: str) -> list[int]:
     """Where each sentence with words starts, and the end of the text; a line feed always ends a sentence."""
     starts, start = [], 0
-    end_of = _SPACED_END if text.isascii() or not _ANY_UNSPACED.search(text) else _END
+    end_of = _END if _has_unspaced(text) else _SPACED_END
     for end in [*(m.end() for m in end_of.finditer(text)), len(text)]:
         if text[start:end].strip():
             starts.append(start)
@@ -97,8 +106,9 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests, sizes = [], [0]
             text = text.as_py() or ""
             starts = sentence_starts(text)
+            split = _WORD.findall if _has_unspaced(text) else str.split
             for start, end in zip(starts, starts[1:]):
-                words = words_of(text[start:end].lower())
+                words = split(text[start:end].lower())
                 digests.append(blake2b(" ".join(words).encode(), digest_size=16).digest())
                 sizes.append(len(words))
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
