@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.expressions import nan_to_null, psi_flag
-from propensa.operators.ordered import (count_edges, edges_array, exact_quantiles,
+from propensa.operators.ordered import (bracketed_quantiles, count_edges, edges_array, exact_quantiles,
                                         join_small, prefix_sums)
 
 PSI_EPSILON = 1e-6
@@ -114,8 +114,8 @@ def feature_histogram(rows: DataFrame, features: Sequence[str], sets: dict[str,
     the rows where ``reference`` holds, bin i holding [edge(i-1), edge(i)) with
     open outer edges; bin 0 counts missing values (null or NaN). Every bin of
     every feature is returned: ``feature, bin`` and one count per set. The wide
-    rows are read once for the edges and once for the counts; what is shuffled
-    are distinct values and bin counts.
+    rows are read twice for the edges and once for the counts; what is shuffled
+    are the values near an edge and bin counts.
     """
     def value(name: str) -> Column:
         return nan_to_null(F.col(name).cast("double"))
@@ -123,7 +123,7 @@ def feature_histogram(rows: DataFrame, features: Sequence[str], sets: dict[str,
     long = rows.where(reference).select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), value(f).alias("value")) for f in features])).alias("v")).select("v.*")
     inner = [i / n_bins for i in range(1, n_bins)]
-    edges = edges_array(exact_quantiles(long, "value", inner, ["feature"]), ["feature"])
+    edges = edges_array(bracketed_quantiles(long, "value", inner, ["feature"]), ["feature"])
     cuts = {r["feature"]: r["edges"] for r in edges.collect()}
     bins = [F.struct(F.lit(f).alias("feature"), F.coalesce(1 + count_edges(
                 value(f), F.array(*map(F.lit, cuts.get(f, []))).cast("array<double>"), strict=False), F.lit(0)).alias("bin"))

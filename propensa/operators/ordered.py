@@ -145,8 +145,21 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(*aggs)
 
 
-def _as_decimal(q) -> Decimal:
-    return Decimal(str(q))
+def quantile_spots(rows: Column, qs: Sequence[float]) -> Column:
+    """Where quantiles lie among ``rows`` sorted values: an array of ``q, low, high, share``.
+
+    Quantile q is x(low) + share (x(high) - x(low)), values counted from 0. The
+    position q (rows - 1) is computed in exact decimal arithmetic, so a
+    whole-number position never picks up a rounding remainder.
+    """
+    decimals = [Decimal(str(q)) for q in qs]
+    scale = max(1, *(-d.as_tuple().exponent for d in decimals))
+    last = (rows - 1).cast("decimal(20,0)")
+    return F.transform(
+        F.array(*[F.lit(str(d)).cast(f"decimal({scale + 2},{scale})") for d in decimals]),
+        lambda q: F.struct(q.cast("double").alias("q"), F.floor(q * last).cast("long").alias("low"),
+                           F.ceil(q * last).cast("long").alias("high"),
+                           (q * last - F.floor(q * last)).cast("double").alias("share")))
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
@@ -155,43 +168,64 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
 
     With the group's n non-null values sorted as x0 <= ... <= x(n-1) and
     h = q (n - 1), the quantile is x(floor h) + (h - floor h)(x(ceil h) - x(floor h)).
-    h is computed in exact decimal arithmetic, so a whole-number position
-    never picks up a rounding remainder. Returns ``by..., q, edge``; groups
-    without values give no rows.
+    Returns ``by..., q, edge``; groups without values give no rows.
     """
+    return _quantiles_of_counts(value_counts(df, value, by), value, F.col(value), qs, by, **kw)
+
+
+def _quantiles_of_counts(counts: DataFrame, value: str, shown: Column, qs: Sequence[float],
+                         by: Sequence[str], **kw) -> DataFrame:
+    """Quantiles of rows counted in ``_n`` and ordered by ``value``; ``shown`` is the value to report."""
     by = list(by)
-    counts = value_counts(df, value, by)
     ranked = prefix_sums(counts, [F.col(value).asc()], ["_n"], by, **kw)
     totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
     ranked = join_small(ranked, totals, by)
 
-    q_decimals = [_as_decimal(q) for q in qs]
-    scale = max(-d.as_tuple().exponent for d in q_decimals)
-    scale = max(scale, 1)
-    dec_type = f"decimal({scale + 2},{scale})"
-    q_array = F.array(*[F.lit(str(d)).cast(dec_type) for d in q_decimals])
-    last = (F.col("_total") - 1).cast("decimal(20,0)")
-
-    def pos(q, fn):
-        return fn(q * last).cast("long")
-
-    start = F.col("_n_before")
-    end = F.col("_n_before") + F.col("_n")
-    lo_hits = F.filter(q_array, lambda q: (pos(q, F.floor) >= start) & (pos(q, F.floor) < end))
-    hi_hits = F.filter(q_array, lambda q: (pos(q, F.ceil) >= start) & (pos(q, F.ceil) < end))
-    hits = ranked.select(*by, F.col(value).alias("_x"), last.alias("_last"),
-                         F.explode(F.array_union(
-                             F.transform(lo_hits, lambda q: F.struct(q.alias("q"), F.lit("lo").alias("end"))),
-                             F.transform(hi_hits, lambda q: F.struct(q.alias("q"), F.lit("hi").alias("end"))),
-                         )).alias("_hit"))
-    grouped = (hits.groupBy(*by, F.col("_hit.q").alias("_q"))
-                   .agg(F.max(F.when(F.col("_hit.end") == "lo", F.col("_x"))).alias("_lo"),
-                        F.max(F.when(F.col("_hit.end") == "hi", F.col("_x"))).alias("_hi"),
-                        F.max("_last").alias("_last")))
-    h = F.col("_q") * F.col("_last")
-    frac = (h - F.floor(h)).cast("double")
-    edge = F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))
-    return grouped.select(*by, F.col("_q").cast("double").alias("q"), edge.alias("edge"))
+    def here(position: Column) -> Column:
+        return (position >= F.col("_n_before")) & (position < F.col("_n_before") + F.col("_n"))
+
+    spots = F.filter(quantile_spots(F.col("_total"), qs), lambda s: here(s["low"]) | here(s["high"]))
+    hits = ranked.select(*by, shown.alias("_x"), "_n_before", "_n", F.explode(spots).alias("_spot"))
+    grouped = (hits.groupBy(*by, F.col("_spot.q").alias("q"))
+                   .agg(F.max(F.when(here(F.col("_spot.low")), F.col("_x"))).alias("_lo"),
+                        F.max(F.when(here(F.col("_spot.high")), F.col("_x"))).alias("_hi"),
+                        F.max("_spot.share").alias("_share")))
+    edge = F.col("_lo") + F.col("_share") * (F.col("_hi") - F.col("_lo"))
+    return grouped.select(*by, "q", edge.alias("edge"))
+
+
+def bracketed_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
+                        accuracy: int = 10_000, **kw) -> DataFrame:
+    """The same rows as ``exact_quantiles``, for values that are mostly distinct.
+
+    A first pass over ``df`` sketches, for each quantile, two values with the
+    quantile between them. In the second pass only the values within such a
+    bracket are shuffled and ranked, about ``4 / accuracy`` of the rows for each
+    quantile; all others are counted where they are read. Groups with a quantile
+    outside its bracket are ranked whole, so the result never depends on the sketch.
+    ``df`` is read twice and should be cheap to read.
+    """
+    by = list(by)
+    margin = 2 / accuracy
+    bounds = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
+    known = df.where(F.col(value).isNotNull()).select(*by, value)
+    brackets = known.groupBy(*by).agg(F.percentile_approx(value, bounds, accuracy).alias("_bounds"))
+    v, k = F.col(value), len(qs)
+    passed = count_edges(v, F.slice("_bounds", k + 1, k), strict=True)
+    within = count_edges(v, F.slice("_bounds", 1, k), strict=False) > passed
+    counts = (join_small(known, brackets, by)
+              .groupBy(*by, F.when(within, v).alias("_exact"), F.when(~within, passed).alias("_gap"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias(value), F.max(value).alias("_top"))
+              .drop("_exact", "_gap"))
+    found = _persist(_quantiles_of_counts(counts, value, F.when(v == F.col("_top"), v), qs, by, **kw))
+    missed = found.where(F.col("edge").isNull()).select(*by).distinct()
+    if missed.isEmpty():
+        return found
+    if not by:
+        return exact_quantiles(known, value, qs, **kw)
+    again = exact_quantiles(join_small(known, missed, by), value, qs, by, **kw)
+    return join_small(found, missed.withColumn("_missed", F.lit(True)), by, how="left").where(
+        F.col("_missed").isNull()).select(*found.columns).unionByName(again)
 
 
 def edges_array(quantiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

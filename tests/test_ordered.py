@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensa.operators.metrics import auc_by_group, score_deciles
-from propensa.operators.ordered import exact_quantiles, expand_counts, prefix_sums
+from propensa.operators.ordered import bracketed_quantiles, exact_quantiles, expand_counts, prefix_sums
 
 
 def _values(n, seed, ties=True):
@@ -122,3 +122,27 @@ def test_rank_rows_range_path_with_hot_copies(spark, monkeypatch):
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     got = [(r["key_value"], r["v"]) for r in sorted(out, key=lambda r: r["orden"])]
     assert got == expected
+
+
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_bracketed_quantiles_equal_exact_ones(spark, accuracy):
+    rng = random.Random(5)
+    rows = [(g, rng.gauss(0, 1)) for g in ("a", "b", None) for _ in range(3000)]
+    rows += [("ties", float(i % 3)) for i in range(500)] + [("one", 4.0), ("none", None), ("odd", float("nan")), ("odd", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    qs = [0.0, 0.035, 0.5, 0.9, 1.0]
+    for by in (["g"], []):
+        exact, quick = (sorted(map(repr, f(df, "v", qs, by, **kw).collect()))
+                        for f, kw in ((exact_quantiles, {}), (bracketed_quantiles, {"accuracy": accuracy})))
+        assert quick == exact
+    empty = df.where("v > 100 and not isnan(v)")
+    assert bracketed_quantiles(empty, "v", qs, ["g"]).isEmpty() and bracketed_quantiles(empty, "v", qs).isEmpty()
+
+
+def test_values_outside_the_brackets_are_ranked_again(spark, monkeypatch):
+    df = spark.range(1000).select((F.col("id") % 2).alias("g"), F.sqrt("id").alias("v"))
+    expected = sorted(exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
+    # A sketch that is far off, as if it had promised more than it holds.
+    monkeypatch.setattr(F, "percentile_approx", lambda *_: F.when(F.col("g") == 0, F.array(*[F.lit(1.5)] * 4))
+                        .otherwise(F.array(*[F.lit(0.0)] * 2, *[F.lit(99.0)] * 2)))
+    assert sorted(bracketed_quantiles(df, "v", [0.25, 0.5], ["g"]).collect()) == expected
