@@ -39,7 +39,9 @@ def repaired_ranking(spark: SparkSession, base_dir: str, model: str = PRODUCTION
     """
     root = root or scratch_path(spark, "stored_ranking")
     store_ranking(tlv_score(spark, base_dir, model), root)
-    landed = well_formed_latest(extracts.parse_lines(tables.extract_lines(spark, base_dir))).select(*RANKED_COLUMNS)
+    # Cached before it is filtered: a filter pushed below the parser would parse each line once a column.
+    parsed = extracts.parse_lines(tables.extract_lines(spark, base_dir)).persist()
+    landed = well_formed_latest(parsed).select(*RANKED_COLUMNS)
     repair_ranking(score_rows(landed, tables.model_scores(spark, base_dir), model), root)
     return read_ranking(spark, root)
 
