@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from propensa.operators import splits
 from propensa.operators.latest import latest_per_key, latest_scores
 from propensa.operators.metrics import bin_histogram, psi_from_histogram, recall_at, score_deciles
 from propensa.operators.splits import (fraction_split, stratified_fraction_split,
@@ -203,3 +204,11 @@ def test_align_schemas(spark):
 def test_missing_reports_read_empty(spark, scratch):
     assert sinks.read_monitoring_report(spark, f"{scratch}/nothing.json").count() == 0
     assert sinks.read_recall_table(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_a_split_ranks_only_hashes_near_its_cuts(spark, monkeypatch):
+    ranked, plain = [], splits.prefix_sums
+    monkeypatch.setattr(splits, "prefix_sums", lambda df, *args: ranked.append(df.count()) or plain(df, *args))
+    parts = splits.fraction_split(spark.range(20_000), 0.3, 42).groupBy("_part").count()
+    assert {r["_part"]: r["count"] for r in parts.collect()} == {0: 6_000, 1: 14_000}
+    assert max(ranked) < 200
